@@ -13,6 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellsight.operators import cycles as C
 from cellsight.operators import features as FT
+from cellsight.operators import fleet as FL
+from cellsight.operators import intervals as IV
+from cellsight.operators import legs as LG
+from cellsight.operators import metrics as M
+from cellsight.operators import quality as Q
 from cellsight.operators import reports as R
 from cellsight.plans import ingest as I
 from cellsight.sources import layout as LY
@@ -97,3 +102,127 @@ def series_report(spark: SparkSession, root: str) -> DataFrame:
     """Per-series counts of the cycle table and the feature matrix."""
     fleet = ingest_fleet(spark, root)
     return R.series_report(fleet, FT.feature_matrix(fleet))
+
+
+# ---- data quality and leg features ---------------------------------------
+
+
+def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet rows delivered more than once."""
+    return Q.duplicate_samples(_t(spark, root, "cell_telemetry"))
+
+
+def merged_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Cycles whose index appears in more than one workbook of a cell."""
+    return Q.merged_cycles(SM.clean_samples(_t(spark, root, "cell_telemetry"), ["current_a"]))
+
+
+def telemetry_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per-file data-quality counts."""
+    return Q.telemetry_quality_report(_t(spark, root, "cell_telemetry"))
+
+
+def charge_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time spent charging in each cycle."""
+    return LG.charge_time(SM.clean_samples(_t(spark, root, "cell_telemetry"),
+                                           ["step_index", "step_time_s", "current_a"]))
+
+
+def resistance_proxy(spark: SparkSession, root: str) -> DataFrame:
+    """Internal-resistance proxy at the start of each cycle's discharge."""
+    return LG.resistance_proxy(SM.clean_samples(_t(spark, root, "cell_telemetry"),
+                                                ["current_a", "voltage_v"]))
+
+
+# ---- fleet views -----------------------------------------------------------
+
+def latest_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """The last 30 cycles of each kept cell, most recent last."""
+    return FL.latest_cycles(ingest_fleet(spark, root))
+
+
+def capacity_fade_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Health statistics of all kept cells at each cycle index, per series."""
+    return FL.capacity_fade_curve(ingest_fleet(spark, root))
+
+
+def eol_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: cells reaching EOL and the distribution of their EOL cycle."""
+    return FL.eol_statistics(ingest_fleet(spark, root))
+
+
+def approx_soh_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate SOH percentiles of kept cycles per series."""
+    return FL.approx_soh_quantiles(ingest_fleet(spark, root))
+
+
+def approx_telemetry_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate voltage and temperature percentiles per series and step type."""
+    return FL.approx_telemetry_percentiles(SM.clean_samples(
+        _t(spark, root, "cell_telemetry"), ["step_index", "voltage_v", "temperature_c"]))
+
+
+def cycle_index_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in each cell's kept cycle indices."""
+    return FL.cycle_index_gaps(extract_cycles(spark, root))
+
+
+# ---- evaluation of logged predictions --------------------------------------
+
+def _preds(spark: SparkSession, root: str) -> DataFrame:
+    return _t(spark, root, "model_predictions")
+
+
+def rmse(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE per model version and dataset."""
+    return M.rmse(_preds(spark, root))
+
+
+def mae(spark: SparkSession, root: str) -> DataFrame:
+    """MAE per model version and dataset."""
+    return M.mae(_preds(spark, root))
+
+
+def mape(spark: SparkSession, root: str) -> DataFrame:
+    """MAPE over non-zero truths per model version and dataset."""
+    return M.mape(_preds(spark, root))
+
+
+def interval_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of truths inside their intervals, per version, dataset and level."""
+    return M.interval_coverage(_preds(spark, root))
+
+
+def early_warning_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Percent of cells flagged more than 20 cycles before EOL."""
+    return M.early_warning_rate(_preds(spark, root))
+
+
+def generalization_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Relative RMSE increase on the external dataset, against the tolerance."""
+    return M.generalization_gap(_preds(spark, root))
+
+
+def compare_models(spark: SparkSession, root: str) -> DataFrame:
+    """The model version to serve."""
+    return M.compare_models(_preds(spark, root))
+
+
+def model_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """All accuracy and interval figures per version, dataset and series."""
+    return M.model_scorecard(_preds(spark, root))
+
+
+def error_by_rul_band(spark: SparkSession, root: str) -> DataFrame:
+    """Prediction error by distance to end of life."""
+    return M.error_by_rul_band(_preds(spark, root))
+
+
+def prediction_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, deviation and 90% interval of each window's stochastic passes."""
+    return IV.prediction_intervals(_t(spark, root, "dropout_draws"))
+
+
+def calibration_score(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of the stochastic intervals at several nominal levels."""
+    return IV.calibration_score(_t(spark, root, "dropout_draws"))
