@@ -19,6 +19,10 @@ from cellsight.operators import legs as LG
 from cellsight.operators import metrics as M
 from cellsight.operators import quality as Q
 from cellsight.operators import reports as R
+from cellsight.operators import requests as RQ
+from cellsight.operators import sequences as SQ
+from cellsight.operators import splits as SP
+from cellsight.operators import updates as UP
 from cellsight.plans import ingest as I
 from cellsight.sources import layout as LY
 from cellsight.sources import samples as SM
@@ -226,3 +230,52 @@ def prediction_intervals(spark: SparkSession, root: str) -> DataFrame:
 def calibration_score(spark: SparkSession, root: str) -> DataFrame:
     """Coverage of the stochastic intervals at several nominal levels."""
     return IV.calibration_score(_t(spark, root, "dropout_draws"))
+
+
+# ---- scoring requests ------------------------------------------------------
+
+def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct scoring request with a validity flag and its error codes."""
+    return RQ.validate_requests(_t(spark, root, "score_requests"))
+
+
+def request_rejection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counts of rejected requests by reason."""
+    return RQ.request_rejection_summary(RQ.validate_requests(_t(spark, root, "score_requests")))
+
+
+# ---- splits and sequences ----------------------------------------------------
+
+def split_named_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows assigned to train, validation or test by listed cell names."""
+    return SP.split_named_cells(feature_matrix(spark, root)).select(
+        "series", "cell_id", "cycle_index", "split")
+
+
+def split_cell_fraction(spark: SparkSession, root: str) -> DataFrame:
+    """Kept cells with a stable hash bucket and their split."""
+    cells = ingest_fleet(spark, root).select("series", "cell_id").distinct()
+    return SP.split_cell_fraction(cells)
+
+
+def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Expanding-window folds per cell over the feature rows."""
+    return SP.time_series_folds(feature_matrix(spark, root).select("series", "cell_id", "cycle_index")) \
+        .select("series", "cell_id", "cycle_index", "fold", "role")
+
+
+def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
+    """30-row feature windows per cell with the RUL at the window's last cycle."""
+    return SQ.sequence_windows(feature_matrix(spark, root))
+
+
+def causal_convolution(spark: SparkSession, root: str) -> DataFrame:
+    """Dilated causal filter of each kept cell's SOH series."""
+    return SQ.causal_convolution(ingest_fleet(spark, root))
+
+
+# ---- in-service cycle feed ---------------------------------------------------
+
+def merge_cycle_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-arriving record per (cell, cycle) of the in-service feed."""
+    return UP.latest_per_cycle(_t(spark, root, "cycle_updates"))
