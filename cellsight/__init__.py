@@ -7,4 +7,11 @@ applied in batch or on streams. Every function takes and returns Spark
 DataFrames, so the work is planned by Catalyst and spread over executors.
 """
 
-__all__ = ["jobs"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run on executors (pandas UDFs, state
+# functions) are shipped with the task by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

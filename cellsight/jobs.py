@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellsight.functions.reuse import reuse
+from cellsight.operators import curves as CV
 from cellsight.operators import cycles as C
 from cellsight.operators import features as FT
 from cellsight.operators import fleet as FL
@@ -23,6 +25,7 @@ from cellsight.operators import requests as RQ
 from cellsight.operators import sequences as SQ
 from cellsight.operators import splits as SP
 from cellsight.operators import updates as UP
+from cellsight.plans import features as PF
 from cellsight.plans import ingest as I
 from cellsight.sources import layout as LY
 from cellsight.sources import samples as SM
@@ -279,3 +282,45 @@ def causal_convolution(spark: SparkSession, root: str) -> DataFrame:
 def merge_cycle_updates(spark: SparkSession, root: str) -> DataFrame:
     """Latest-arriving record per (cell, cycle) of the in-service feed."""
     return UP.latest_per_cycle(_t(spark, root, "cycle_updates"))
+
+
+# ---- curves -----------------------------------------------------------------
+
+def _curve_samples(spark: SparkSession, root: str) -> DataFrame:
+    return SM.clean_samples(_t(spark, root, "cell_telemetry"), CV.CURVE_INPUTS)
+
+
+def ica_features(spark: SparkSession, root: str) -> DataFrame:
+    """ICA peak height, voltage, width and area per charge leg."""
+    return CV.ica_features(CV.analyzed(_curve_samples(spark, root), "ica"))
+
+
+def dva_features(spark: SparkSession, root: str) -> DataFrame:
+    """DVA valley depth, capacity and absolute area per discharge leg."""
+    return CV.dva_features(CV.analyzed(_curve_samples(spark, root), "dva"))
+
+
+def curve_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every qualifying ICA peak and DVA valley per cycle."""
+    return CV.curve_peaks(_curve_samples(spark, root))
+
+
+def ranked_peaks(spark: SparkSession, root: str) -> DataFrame:
+    """The peak fields scoring requests carry, per cycle."""
+    s = reuse(_curve_samples(spark, root))
+    return CV.ranked_peaks(CV.analyzed(s, "ica"), CV.analyzed(s, "dva"))
+
+
+def ica_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed dQ/dV on the 1000-point voltage grid of every charge leg."""
+    return CV.curve_grid(_curve_samples(spark, root), "ica")
+
+
+def dva_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Smoothed dV/dQ on the 1000-point capacity grid of every discharge leg."""
+    return CV.curve_grid(_curve_samples(spark, root), "dva")
+
+
+def curve_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Feature matrix joined with curve, charge-time, resistance and ranked-peak features."""
+    return PF.curve_feature_matrix(_t(spark, root, "cell_telemetry"), _t(spark, root, "series_specs"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cellsight.functions.columns import CYCLE_KEY, KEY, clip
 from cellsight.functions.joins import bounded_broadcast
+from cellsight.functions.reuse import reuse
 from cellsight.sources.samples import SAMPLES_CTE
 
 EOL_THRESHOLD = 0.80
@@ -99,7 +100,12 @@ def detect_eol(soh_rows: DataFrame, threshold: float = EOL_THRESHOLD) -> DataFra
 
 
 def label_cycles(soh_rows: DataFrame, threshold: float = EOL_THRESHOLD) -> DataFrame:
-    """Truncates each cell at its EOL cycle and labels ``rul`` (NULL when censored)."""
+    """Truncates each cell at its EOL cycle and labels ``rul`` (NULL when censored).
+
+    The per-cycle rows are read twice (for the per-cell EOL and for the
+    join back), so they are materialised once first.
+    """
+    soh_rows = reuse(soh_rows)
     eol = detect_eol(soh_rows, threshold).select(*KEY, "eol_cycle")
     ci, eol_c = F.col("cycle_index"), F.col("eol_cycle")
     return (soh_rows.join(eol, KEY)

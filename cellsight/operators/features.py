@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellsight.functions.columns import KEY
+from cellsight.functions.reuse import reuse
 from cellsight.operators import positional as P
 from cellsight.schemas import CYCLE_COLUMNS
 
@@ -38,6 +39,7 @@ def add_trailing_features(cycles: DataFrame, windows=ROLLING_WINDOWS, lags=LAGS,
                           block_rows: int = P.BLOCK_ROWS) -> DataFrame:
     """Adds ``pos`` and every rolling, lag, cumulative and ``cycle_norm`` column."""
     halo = max(max(windows) - 1, max(lags))
+    cycles = reuse(cycles)
     rows = P.blocked(P.with_positions(cycles, KEY, "cycle_index"), halo, block_rows)
     w = P.block_window(KEY, "cycle_index")
     soh, cap = F.col("soh"), F.col("discharge_capacity")

@@ -16,11 +16,10 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", f"{scratch}/checkpoints"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
 
 
