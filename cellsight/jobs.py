@@ -10,6 +10,7 @@ collected; callers write or display the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellsight.functions.reuse import reuse
 from cellsight.operators import curves as CV
@@ -19,6 +20,7 @@ from cellsight.operators import fleet as FL
 from cellsight.operators import intervals as IV
 from cellsight.operators import legs as LG
 from cellsight.operators import metrics as M
+from cellsight.operators import models as MDL
 from cellsight.operators import quality as Q
 from cellsight.operators import reports as R
 from cellsight.operators import requests as RQ
@@ -27,6 +29,8 @@ from cellsight.operators import splits as SP
 from cellsight.operators import updates as UP
 from cellsight.plans import features as PF
 from cellsight.plans import ingest as I
+from cellsight.plans import training as TR
+from cellsight.session import run_folder
 from cellsight.sources import layout as LY
 from cellsight.sources import samples as SM
 from cellsight.sources.tables import read_table
@@ -324,3 +328,55 @@ def dva_curve(spark: SparkSession, root: str) -> DataFrame:
 def curve_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Feature matrix joined with curve, charge-time, resistance and ranked-peak features."""
     return PF.curve_feature_matrix(_t(spark, root, "cell_telemetry"), _t(spark, root, "series_specs"))
+
+
+# ---- models ----------------------------------------------------------------
+
+_FITTED: dict = {}
+
+
+def _fitted(spark: SparkSession, root: str, kind: str, build):
+    """A model fitted once per application and input folder, shared by the jobs that use it."""
+    key = (spark.sparkContext.applicationId, root, kind)
+    if key not in _FITTED:
+        _FITTED[key] = build()
+    return _FITTED[key]
+
+
+def _tree_run(spark: SparkSession, root: str) -> TR.TreeRun:
+    return _fitted(spark, root, "boosted_trees",
+                   lambda: TR.train_boosted_trees(reuse(feature_matrix(spark, root))))
+
+
+def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline boosted trees fitted on training cells; predictions for the test cells."""
+    return TR.test_predictions(_tree_run(spark, root))
+
+
+def cross_validate_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
+    """Temporal cross-validation of the baseline: one RMSE per fold."""
+    return TR.cross_validate(_tree_run(spark, root))
+
+
+def score_rul(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted baseline applied to every feature row."""
+    run = _tree_run(spark, root)
+    rows = feature_matrix(spark, root)
+    return MDL.predict(run.model, rows, run.inputs).select(
+        "series", "cell_id", "cycle_index", "rul_pred", F.lit(run.version).alias("model_version"))
+
+
+def shapley_values(spark: SparkSession, root: str) -> DataFrame:
+    """Per-row, per-input attributions of the fitted baseline over every feature row."""
+    run = _tree_run(spark, root)
+    return TR.attributions(run, run.train.unionByName(run.test))
+
+
+def training_run(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end run on the curve feature matrix; writes model, metrics and attributions."""
+    def build():
+        run = TR.train_boosted_trees(reuse(curve_feature_matrix(spark, root)))
+        out = run_folder(spark, "training_run")
+        return TR.write_training_run(spark, run, out)
+    paths = _fitted(spark, root, "training_run", build)
+    return spark.read.parquet(paths["metrics"])
