@@ -29,11 +29,16 @@ from cellsight.operators import splits as SP
 from cellsight.operators import updates as UP
 from cellsight.plans import features as PF
 from cellsight.plans import ingest as I
+from cellsight.plans import scoring as SC
 from cellsight.plans import training as TR
 from cellsight.session import run_folder
+from cellsight.sources.tables import read_stream, read_table
+from cellsight.streaming import scoring as SS
+from cellsight.streaming import telemetry as ST
+from cellsight.streaming import updates as SU
+from cellsight.streaming.sinks import newest_per_key
 from cellsight.sources import layout as LY
 from cellsight.sources import samples as SM
-from cellsight.sources.tables import read_table
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -380,3 +385,63 @@ def training_run(spark: SparkSession, root: str) -> DataFrame:
         return TR.write_training_run(spark, run, out)
     paths = _fitted(spark, root, "training_run", build)
     return spark.read.parquet(paths["metrics"])
+
+
+def _served(spark: SparkSession, root: str) -> SC.ServedModel:
+    return _fitted(spark, root, "served",
+                   lambda: SC.fit_served_model(reuse(curve_feature_matrix(spark, root))))
+
+
+def predict_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Remaining cycles and a central interval for every valid scoring request."""
+    served = _served(spark, root)
+    return SC.predict_requests(served, RQ.parse_requests(_t(spark, root, "score_requests")))
+
+
+# ---- streams -----------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, name: str) -> str:
+    return run_folder(spark, name)
+
+
+def stream_latest_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Per-cell buffer of the 30 most recent cycles kept from the update stream."""
+    out = _stream_run(spark, "stream_latest_cycles")
+    SU.run_buffers(read_stream(spark, root, "cycle_updates"), f"{out}/buffers", f"{out}/checkpoint")
+    buffers = newest_per_key(spark, f"{out}/buffers", ["cell_id"], SU.BUFFER_SCHEMA)
+    return buffers.drop("event_time")
+
+
+def stream_fleet_health(spark: SparkSession, root: str) -> DataFrame:
+    """Running health summary of every in-service cell from the update stream."""
+    out = _stream_run(spark, "stream_fleet_health")
+    SU.run_merge(read_stream(spark, root, "cycle_updates"), f"{out}/merged", f"{out}/checkpoint")
+    return SU.fleet_health_from_merged(newest_per_key(spark, f"{out}/merged", ["cell_id", "cycle_index"]))
+
+
+def stream_cycle_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-cycle discharge summaries maintained while sheet rows arrive as files."""
+    out = _stream_run(spark, "stream_cycle_summary")
+    ST.run_summary(read_stream(spark, root, "cell_telemetry"), f"{out}/summary", f"{out}/checkpoint")
+    return newest_per_key(spark, f"{out}/summary", ["series", "cell_id", "cycle_index"])
+
+
+def predict_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Remaining-life prediction per in-service cell once its stream buffer holds ten cycles."""
+    served = _served(spark, root)
+    out = _stream_run(spark, "predict_stream")
+    SS.run_buffer_predictions(served, read_stream(spark, root, "cycle_updates"), f"{out}/predictions",
+                              f"{out}/checkpoint")
+    return newest_per_key(spark, f"{out}/predictions", ["cell_id"],
+                          "cell_id string, last_cycle_index bigint, n_cycles bigint, rul_cycles double, "
+                          "lower_bound double, upper_bound double, confidence_level double, "
+                          "model_version string")
+
+
+def predict_request_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Scoring requests validated and scored as they arrive; rejects kept in a side sink."""
+    served = _served(spark, root)
+    out = _stream_run(spark, "predict_request_stream")
+    SS.run_request_scoring(served, read_stream(spark, root, "score_requests"), f"{out}/responses",
+                           f"{out}/rejects", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/responses").drop("batch_id")

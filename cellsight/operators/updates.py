@@ -54,3 +54,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY cell_id, cycle_index ORDER BY ar
              count(DISTINCT update_id) OVER (PARTITION BY cell_id, cycle_index) AS n_versions
       FROM cycle_updates) t
 WHERE rn = 1"""
+
+STREAM_LATEST_CYCLES_SQL = """
+SELECT cell_id, cycle_index,
+       CAST(count(*) OVER (PARTITION BY cell_id) - rn + 1 AS BIGINT) AS position, update_id, arrived_at,
+       discharge_capacity, soh, internal_resistance_proxy, ica_peak1_height, ica_peak1_position,
+       ica_peak2_height, dva_peak1_height, temperature_mean
+FROM (SELECT *, row_number() OVER (PARTITION BY cell_id ORDER BY cycle_index DESC) AS rn
+      FROM (""" + MERGE_CYCLE_UPDATES_SQL + """) m) t
+WHERE rn <= 30"""
+
+STREAM_FLEET_HEALTH_SQL = """
+WITH m AS (""" + MERGE_CYCLE_UPDATES_SQL + """)
+SELECT cell_id, CAST(count(*) AS BIGINT) AS n_cycles, min(cycle_index) AS first_cycle,
+       max(cycle_index) AS last_cycle, arg_max(soh, cycle_index) AS last_soh, min(soh) AS min_soh,
+       max(soh) AS max_soh, arg_max(event_time, cycle_index) AS last_event_time,
+       CAST((SELECT count(DISTINCT update_id) FROM cycle_updates u WHERE u.cell_id = m.cell_id) AS BIGINT) AS n_updates
+FROM m GROUP BY cell_id"""

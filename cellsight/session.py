@@ -40,11 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     targets live below it, so they survive the loss of any executor. The
     setting belongs to the cluster; it is only read here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A single-machine session has no shared storage to name; its own disk is the cluster.
+        import tempfile
+        root = tempfile.mkdtemp(prefix="cellsight-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
