@@ -24,6 +24,7 @@ from cellsight.operators import models as MDL
 from cellsight.operators import quality as Q
 from cellsight.operators import reports as R
 from cellsight.operators import requests as RQ
+from cellsight.operators import sequence_models as SM2
 from cellsight.operators import sequences as SQ
 from cellsight.operators import splits as SP
 from cellsight.operators import updates as UP
@@ -445,3 +446,59 @@ def predict_request_stream(spark: SparkSession, root: str) -> DataFrame:
     SS.run_request_scoring(served, read_stream(spark, root, "score_requests"), f"{out}/responses",
                            f"{out}/rejects", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/responses").drop("batch_id")
+
+
+# ---- sequence models -----------------------------------------------------------
+
+def _window_splits(spark: SparkSession, root: str):
+    windows = reuse(SP.split_cell_fraction(sequence_windows(spark, root)))
+    train_cells = windows.where(F.col("split") == "train")
+    # Validation windows come from whole training cells: those in the next bucket band.
+    valid = train_cells.where((F.col("bucket") >= 20) & (F.col("bucket") < 40))
+    fit = train_cells.where((F.col("bucket") < 20) | (F.col("bucket") >= 40))
+    if valid.limit(1).count() == 0 or fit.limit(1).count() == 0:
+        fit, valid = train_cells, train_cells
+    return windows, fit, valid
+
+
+def train_sequence_regressor(spark: SparkSession, root: str) -> DataFrame:
+    """Window regressor fitted on training cells, the best version kept; test-cell predictions."""
+    def build():
+        windows, fit, valid = _window_splits(spark, root)
+        model, rmse, rnd = SM2.train_window_regressor(fit, valid)
+        out = run_folder(spark, "train_sequence_regressor")
+        model.write().overwrite().save(f"{out}/model")
+        spark.createDataFrame([(SQ.SEQUENCE_LENGTH, ",".join(SQ.window_inputs()), rnd, rmse)],
+                              "window_length int, inputs string, round int, valid_rmse double") \
+            .coalesce(1).write.mode("overwrite").json(f"{out}/meta")
+        return windows, model
+    windows, model = _fitted(spark, root, "sequence_regressor", build)
+    return SM2.predict_windows(model, windows.where(F.col("split") == "test"))
+
+
+def _tcn_weights(spark: SparkSession, root: str) -> dict:
+    def build():
+        means, scales = SM2.input_scaling(feature_matrix(spark, root), SQ.window_inputs())
+        return SM2.init_tcn_weights(len(SQ.window_inputs()), input_mean=means, input_scale=scales)
+    return _fitted(spark, root, "tcn_weights", build)
+
+
+def score_sequences_tcn(spark: SparkSession, root: str) -> DataFrame:
+    """One TCN estimate per 30-cycle window (seeded stand-in weights; pass trained ones to the operator)."""
+    return SM2.score_tcn(sequence_windows(spark, root), _tcn_weights(spark, root))
+
+
+def mc_dropout_samples(spark: SparkSession, root: str) -> DataFrame:
+    """100 stochastic TCN passes per window with dropout left on."""
+    return SM2.mc_dropout(sequence_windows(spark, root), _tcn_weights(spark, root))
+
+
+# ---- incremental ingestion -------------------------------------------------------
+
+REINGEST_CUTOFF = "2026-01-01 00:00:00"
+
+
+def reingest_changed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cycle-table rows recomputed for cells with a workbook modified after the cut-off."""
+    cells = I.changed_cells(_t(spark, root, "workbook_files"), REINGEST_CUTOFF)
+    return I.reingest_cells(_t(spark, root, "cell_telemetry"), _t(spark, root, "series_specs"), cells)

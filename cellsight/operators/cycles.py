@@ -194,3 +194,10 @@ INGEST_FLEET_SQL = _with(CYCLE_SUMMARY_CTE, STATE_OF_HEALTH_CTE, DETECT_EOL_CTE,
                          EXTRACT_CYCLES_CTE, INGEST_FLEET_CTE) + "\nSELECT * FROM ingest_fleet"
 CYCLE_CHAIN_CTES = (CYCLE_SUMMARY_CTE, STATE_OF_HEALTH_CTE, DETECT_EOL_CTE, EXTRACT_CYCLES_CTE,
                     INGEST_FLEET_CTE)
+
+# Reference SQL (DuckDB): cycle-table rows of cells with a workbook modified after 2026-01-01 UTC.
+REINGEST_CHANGED_CELLS_SQL = _with(*CYCLE_CHAIN_CTES) + """
+SELECT * FROM ingest_fleet
+WHERE (series, cell_id) IN (
+  SELECT DISTINCT split_part(path, '/', 2), split_part(path, '/', 3) FROM workbook_files
+  WHERE modified_at > TIMESTAMPTZ '2026-01-01 00:00:00+00')"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellsight.operators import cycles as C
 from cellsight.operators.reports import cell_report
@@ -30,11 +31,69 @@ def fleet_cycles(telemetry: DataFrame, specs: DataFrame, threshold: float = C.EO
         .select(*CYCLE_COLUMNS)
 
 
+CELL_BUCKETS = 64
+
+
+def cell_bucket(cell: F.Column) -> F.Column:
+    """Stable bucket of a cell id; the cycle table is laid out as series/cell_bucket."""
+    return F.pmod(F.xxhash64(cell), F.lit(CELL_BUCKETS)).cast("int")
+
+
 def write_by_series(df: DataFrame, path: str) -> None:
-    """Overwrites only the series present in ``df``; others stay as they are."""
-    (df.repartition("series", "cell_id").sortWithinPartitions("cell_id", "cycle_index")
+    """Overwrites only the (series, cell bucket) partitions present in ``df``; others stay."""
+    (df.withColumn("cell_bucket", cell_bucket(F.col("cell_id")))
+     .repartition("series", "cell_bucket").sortWithinPartitions("cell_id", "cycle_index")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("series").parquet(path))
+     .partitionBy("series", "cell_bucket").parquet(path))
+
+
+def read_cycle_table(spark, path: str) -> DataFrame:
+    """The written cycle table with its explicit schema."""
+    from cellsight.schemas import CYCLES
+    from pyspark.sql import types as T
+    schema = T.StructType([*CYCLES.fields, T.StructField("cell_bucket", T.IntegerType())])
+    return spark.read.schema(schema).parquet(path).select(*CYCLE_COLUMNS)
+
+
+def changed_cells(files: DataFrame, cutoff: str) -> DataFrame:
+    """(series, cell_id) of cells with any workbook modified after ``cutoff``."""
+    from cellsight.sources.samples import with_folder_keys
+    return (with_folder_keys(files.where(F.col("modified_at") > F.to_timestamp(F.lit(cutoff))))
+            .select("series", "cell_id").distinct())
+
+
+def reingest_cells(telemetry: DataFrame, specs: DataFrame, cells: DataFrame,
+                   threshold: float = C.EOL_THRESHOLD, min_cycles: int = C.MIN_CYCLES) -> DataFrame:
+    """Cycle-table rows of the given cells only; every ingest rule is per cell, so this is exact."""
+    from cellsight.sources.samples import with_folder_keys
+    rows = with_folder_keys(telemetry).join(cells, ["series", "cell_id"], "left_semi") \
+        .drop("series", "cell_id")
+    return fleet_cycles(rows, specs, threshold, min_cycles)
+
+
+def merge_cells(spark, target: str, recomputed: DataFrame, cells: DataFrame, staging: str) -> None:
+    """Replaces the given cells whole in the cycle table at ``target``.
+
+    Only (series, cell bucket) partitions holding a changed cell are
+    rewritten: their new content (unchanged cells' stored rows plus the
+    recomputed rows) is staged first, then swapped in with a dynamic
+    partition overwrite, so no job overwrites files it is reading. A changed
+    cell that no longer qualifies simply has no recomputed rows and
+    disappears. Re-running with the same inputs writes the same content.
+    """
+    touched = cells.withColumn("cell_bucket", cell_bucket(F.col("cell_id"))) \
+        .select("series", "cell_bucket").distinct()
+    try:
+        stored = read_cycle_table(spark, target)
+    except Exception:
+        stored = spark.createDataFrame([], recomputed.schema)
+    kept = (stored.withColumn("cell_bucket", cell_bucket(F.col("cell_id")))
+            .join(touched, ["series", "cell_bucket"], "left_semi")
+            .join(cells, ["series", "cell_id"], "left_anti")
+            .drop("cell_bucket"))
+    write_by_series(kept.unionByName(recomputed.select(*CYCLE_COLUMNS)), staging)
+    staged = read_cycle_table(spark, staging)
+    write_by_series(staged, target)
 
 
 def log_cell_outcomes(report: DataFrame) -> None:
