@@ -41,8 +41,9 @@ def cell_bucket(cell: F.Column) -> F.Column:
 
 def write_by_series(df: DataFrame, path: str) -> None:
     """Overwrites only the (series, cell bucket) partitions present in ``df``; others stay."""
-    (df.withColumn("cell_bucket", cell_bucket(F.col("cell_id")))
-     .repartition("series", "cell_bucket").sortWithinPartitions("cell_id", "cycle_index")
+    if "cell_bucket" not in df.columns:
+        df = df.withColumn("cell_bucket", cell_bucket(F.col("cell_id")))
+    (df.repartition("series", "cell_bucket").sortWithinPartitions("cell_id", "cycle_index")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("series", "cell_bucket").parquet(path))
 
@@ -52,7 +53,8 @@ def read_cycle_table(spark, path: str) -> DataFrame:
     from cellsight.schemas import CYCLES
     from pyspark.sql import types as T
     schema = T.StructType([*CYCLES.fields, T.StructField("cell_bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(path).select(*CYCLE_COLUMNS)
+    return (spark.read.schema(schema).parquet(path)
+            .where(F.col("cell_id").isNotNull()).select(*CYCLE_COLUMNS))
 
 
 def changed_cells(files: DataFrame, cutoff: str) -> DataFrame:
@@ -79,7 +81,10 @@ def merge_cells(spark, target: str, recomputed: DataFrame, cells: DataFrame, sta
     recomputed rows) is staged first, then swapped in with a dynamic
     partition overwrite, so no job overwrites files it is reading. A changed
     cell that no longer qualifies simply has no recomputed rows and
-    disappears. Re-running with the same inputs writes the same content.
+    disappears: each touched partition also receives one marker row (NULL
+    ``cell_id``, dropped by :func:`read_cycle_table`) so that it is always
+    overwritten, even when no cell remains in it. Re-running with the same
+    inputs writes the same content.
     """
     touched = cells.withColumn("cell_bucket", cell_bucket(F.col("cell_id"))) \
         .select("series", "cell_bucket").distinct()
@@ -91,9 +96,15 @@ def merge_cells(spark, target: str, recomputed: DataFrame, cells: DataFrame, sta
             .join(touched, ["series", "cell_bucket"], "left_semi")
             .join(cells, ["series", "cell_id"], "left_anti")
             .drop("cell_bucket"))
-    write_by_series(kept.unionByName(recomputed.select(*CYCLE_COLUMNS)), staging)
-    staged = read_cycle_table(spark, staging)
-    write_by_series(staged, target)
+    markers = touched.select(*[F.col(c) if c == "series" else F.lit(None).cast(t).alias(c)
+                               for c, t in recomputed.select(*CYCLE_COLUMNS).dtypes], "cell_bucket")
+    fresh = (kept.unionByName(recomputed.select(*CYCLE_COLUMNS))
+             .withColumn("cell_bucket", cell_bucket(F.col("cell_id"))).unionByName(markers))
+    write_by_series(fresh, staging)
+    from cellsight.schemas import CYCLES
+    from pyspark.sql import types as T
+    schema = T.StructType([*CYCLES.fields, T.StructField("cell_bucket", T.IntegerType())])
+    write_by_series(spark.read.schema(schema).parquet(staging), target)
 
 
 def log_cell_outcomes(report: DataFrame) -> None:
