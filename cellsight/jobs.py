@@ -73,7 +73,8 @@ def scan_cell_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def cycle_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-cycle discharge statistics before any plausibility or life rule."""
-    return C.cycle_summary(SM.clean_samples(_t(spark, root, "cell_telemetry"), I.CYCLE_INPUTS))
+    return C.cycle_summary(SM.clean_samples(_t(spark, root, "cell_telemetry"), I.CYCLE_INPUTS,
+                                            F.col("current_a") < 0))
 
 
 def state_of_health(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +132,8 @@ def duplicate_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Cycles whose index appears in more than one workbook of a cell."""
-    return Q.merged_cycles(SM.clean_samples(_t(spark, root, "cell_telemetry"), ["current_a"]))
+    return Q.merged_cycles(SM.clean_samples(_t(spark, root, "cell_telemetry"), ["current_a"],
+                                            F.col("current_a") < 0))
 
 
 def telemetry_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -142,7 +144,8 @@ def telemetry_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def charge_time(spark: SparkSession, root: str) -> DataFrame:
     """Time spent charging in each cycle."""
     return LG.charge_time(SM.clean_samples(_t(spark, root, "cell_telemetry"),
-                                           ["step_index", "step_time_s", "current_a"]))
+                                           ["step_index", "step_time_s", "current_a"],
+                                           F.col("current_a") > 0))
 
 
 def resistance_proxy(spark: SparkSession, root: str) -> DataFrame:
@@ -296,18 +299,18 @@ def merge_cycle_updates(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- curves -----------------------------------------------------------------
 
-def _curve_samples(spark: SparkSession, root: str) -> DataFrame:
-    return SM.clean_samples(_t(spark, root, "cell_telemetry"), CV.CURVE_INPUTS)
+def _curve_samples(spark: SparkSession, root: str, keep=None) -> DataFrame:
+    return SM.clean_samples(_t(spark, root, "cell_telemetry"), CV.CURVE_INPUTS, keep)
 
 
 def ica_features(spark: SparkSession, root: str) -> DataFrame:
     """ICA peak height, voltage, width and area per charge leg."""
-    return CV.ica_features(CV.analyzed(_curve_samples(spark, root), "ica"))
+    return CV.ica_features(CV.analyzed(_curve_samples(spark, root, F.col("current_a") > 0), "ica"))
 
 
 def dva_features(spark: SparkSession, root: str) -> DataFrame:
     """DVA valley depth, capacity and absolute area per discharge leg."""
-    return CV.dva_features(CV.analyzed(_curve_samples(spark, root), "dva"))
+    return CV.dva_features(CV.analyzed(_curve_samples(spark, root, F.col("current_a") < 0), "dva"))
 
 
 def curve_peaks(spark: SparkSession, root: str) -> DataFrame:
@@ -323,12 +326,12 @@ def ranked_peaks(spark: SparkSession, root: str) -> DataFrame:
 
 def ica_curve(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed dQ/dV on the 1000-point voltage grid of every charge leg."""
-    return CV.curve_grid(_curve_samples(spark, root), "ica")
+    return CV.curve_grid(_curve_samples(spark, root, F.col("current_a") > 0), "ica")
 
 
 def dva_curve(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed dV/dQ on the 1000-point capacity grid of every discharge leg."""
-    return CV.curve_grid(_curve_samples(spark, root), "dva")
+    return CV.curve_grid(_curve_samples(spark, root, F.col("current_a") < 0), "dva")
 
 
 def curve_feature_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -20,8 +20,9 @@ CYCLE_INPUTS = ["current_a", "voltage_v", "discharge_capacity_ah", "temperature_
 
 def extracted_cycles(telemetry: DataFrame, specs: DataFrame,
                      threshold: float = C.EOL_THRESHOLD) -> DataFrame:
-    """Every cell's labelled cycles, no minimum length."""
-    return C.extract_cycles(clean_samples(telemetry, CYCLE_INPUTS), specs, threshold)
+    """Every cell's labelled cycles, no minimum length (only discharge rows are read and deduplicated)."""
+    discharge = clean_samples(telemetry, CYCLE_INPUTS, F.col("current_a") < 0)
+    return C.extract_cycles(discharge, specs, threshold)
 
 
 def fleet_cycles(telemetry: DataFrame, specs: DataFrame, threshold: float = C.EOL_THRESHOLD,
@@ -130,7 +131,7 @@ def run_ingest(telemetry: DataFrame, files: DataFrame, specs: DataFrame, out_roo
     report = cell_report(labelled, min_cycles)
     report.write.mode("overwrite").parquet(out["cell_report"])
     write_by_series(C.keep_long_cells(labelled, min_cycles).select(*CYCLE_COLUMNS), out["cycles"])
-    summary = C.cycle_summary(clean_samples(telemetry, CYCLE_INPUTS))
+    summary = C.cycle_summary(clean_samples(telemetry, CYCLE_INPUTS, F.col("current_a") < 0))
     C.implausible_cycles(summary, specs).write.mode("overwrite").parquet(out["implausible_cycles"])
     unreadable_files(files, telemetry).write.mode("overwrite").parquet(out["rejected_files"])
     if log_cells:

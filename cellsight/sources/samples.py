@@ -14,7 +14,7 @@ works on pre-aggregated data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsight.functions.columns import CYCLE_KEY, nan_to_null, path_part
@@ -36,19 +36,26 @@ def with_folder_keys(df: DataFrame) -> DataFrame:
                            "cell_id": path_part(F.col("path"), 3)})
 
 
-def clean_samples(telemetry: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def clean_samples(telemetry: DataFrame, columns: list[str] | None = None,
+                  keep: Column | None = None) -> DataFrame:
     """Distinct sheet rows with a cycle index, NaN readings as NULL, tagged by folder.
 
     ``columns`` limits the measures carried along, so the dedup shuffle moves
     only what the caller needs (column pruning does not pass the dedup).
+    ``keep`` is a row predicate applied before the dedup: repeats are exact
+    copies, so any row filter commutes with their removal, and applied first
+    it reaches the Parquet scan and shrinks the shuffle (the optimizer cannot
+    move a filter on a non-key column across the dedup by itself).
     """
     carried = ["recorded_at", "step_index", *MEASURES]
     if columns is not None:
         carried = [c for c in carried if c in columns]
     doubles = [c for c in carried if c in MEASURES]
+    cond = F.col("cycle_index").isNotNull() & ~F.col("sheet_name").contains(INFO_SHEET_WORD)
+    if keep is not None:
+        cond = cond & keep
     rows = (telemetry
-            .where(F.col("cycle_index").isNotNull()
-                   & ~F.col("sheet_name").contains(INFO_SHEET_WORD))
+            .where(cond)
             .select(*ROW_ID, "cycle_index", *carried)
             .dropDuplicates(ROW_ID))
     return with_folder_keys(rows).withColumns({m: nan_to_null(m) for m in doubles})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellsight.operators.cycles import cycle_summary
 from cellsight.sources.samples import clean_samples
@@ -14,7 +15,7 @@ SUMMARY_INPUTS = ["current_a", "voltage_v", "discharge_capacity_ah", "temperatur
 def summary_stream(telemetry: DataFrame) -> DataFrame:
     """Streaming cycle summary: repeats dropped by row identity across batches (the
     state remembers row ids seen), then per-cycle aggregates updated in place."""
-    return cycle_summary(clean_samples(telemetry, SUMMARY_INPUTS))
+    return cycle_summary(clean_samples(telemetry, SUMMARY_INPUTS, F.col("current_a") < 0))
 
 
 def run_summary(telemetry: DataFrame, out: str, checkpoint: str):
