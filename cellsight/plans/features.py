@@ -47,3 +47,18 @@ def curve_feature_matrix(telemetry: DataFrame, specs: DataFrame) -> DataFrame:
     features = FT.feature_matrix(fleet_from_samples(samples, specs))
     return (features.join(cycle_extras(samples), CYCLE_KEY, "left")
             .select(*features.columns, *CURVE_COLUMNS))
+
+
+def run_features(spark, cycles_path: str, out: str) -> DataFrame:
+    """Reads the written cycle table (explicit schema), writes the feature matrix partitioned
+    by series (overwriting the series it writes) and returns the per-series report:
+    cycle rows, cells, censored rows dropped and final rows."""
+    from cellsight.operators.reports import series_report
+    from cellsight.plans.ingest import read_cycle_table
+    cycles = reuse(read_cycle_table(spark, cycles_path))
+    features = FT.feature_matrix(cycles)
+    (features.repartition("series", "cell_id").sortWithinPartitions("cell_id", "cycle_index")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("series").parquet(out))
+    written = spark.read.parquet(out)
+    return series_report(cycles, written)

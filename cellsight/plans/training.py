@@ -60,11 +60,8 @@ def train_boosted_trees(features: DataFrame, test_cells=None, inputs: list[str]
     fold_train, fold_valid = validation_fold(train)
     if fold_valid.limit(1).count() == 0:
         fold_train, fold_valid = train, train
-    rounds = MD.early_stopped_rounds(fold_train, fold_valid, inputs)
+    rounds, residuals = MD.early_stopped_rounds(fold_train, fold_valid, inputs)
     model = MD.fit_trees(train, inputs, rounds)
-    probe = MD.fit_trees(fold_train, inputs, rounds)
-    residuals = MD.predict(probe, fold_valid, inputs).select(
-        (F.col("rul") - F.col("rul_pred")).alias("residual"))
     version = f"boosted_trees-r{rounds}-d6-lr0.05-s42"
     return TreeRun(model, inputs, rounds, version, train, test, residuals)
 

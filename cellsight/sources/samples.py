@@ -118,3 +118,12 @@ SELECT s.series, s.cell_id, s.cycle_index,
        s.path, s.sheet_name, s.row_number, s.recorded_at, s.step_index, s.step_time_s, s.current_a,
        s.voltage_v, s.charge_capacity_ah, s.discharge_capacity_ah, s.temperature_c
 FROM samples s LEFT JOIN workbook_files f ON f.path = s.path"""
+
+
+def land_samples(telemetry: DataFrame, out: str) -> None:
+    """Writes the distinct sample table once, partitioned by series, so every later
+    per-cycle job reads clean columnar rows instead of repeating the dedup shuffle."""
+    (sample_table(telemetry)
+     .repartition("series", "cell_id").sortWithinPartitions("cell_id", "cycle_index", "sample_index")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("series").parquet(out))

@@ -26,3 +26,22 @@ def test_merge_replaces_only_changed_cells(spark):
     first = sorted(I.read_cycle_table(spark, target).collect())
     I.merge_cells(spark, target, recomputed, changed, f"{work}/stage2")
     assert sorted(I.read_cycle_table(spark, target).collect()) == first
+
+
+def test_feature_writer_reports_series(spark):
+    from cellsight.plans.features import run_features
+    work = tempfile.mkdtemp()
+    a = telemetry(spark, linear_fade(100, 0.003), cell="CS2_A")
+    I.write_by_series(I.fleet_cycles(a, specs(spark)), f"{work}/cycles")
+    report = run_features(spark, f"{work}/cycles", f"{work}/features").collect()
+    assert [(r.series, r.cycle_rows, r.cells, r.feature_rows) for r in report] == [("CS2", 74, 1, 69)]
+    assert spark.read.parquet(f"{work}/features").count() == 69
+
+
+def test_landed_samples_round_trip(spark):
+    from cellsight.sources.samples import land_samples, sample_table
+    work = tempfile.mkdtemp()
+    t = telemetry(spark, {1: 1.0, 2: 0.9})
+    land_samples(t.unionByName(t), f"{work}/samples")
+    back = spark.read.parquet(f"{work}/samples").select(*sample_table(t).columns)
+    assert sorted(back.collect()) == sorted(sample_table(t).collect())
