@@ -58,10 +58,17 @@ def read_cycle_table(spark, path: str) -> DataFrame:
             .where(F.col("cell_id").isNotNull()).select(*CYCLE_COLUMNS))
 
 
+def utc_instant(text: str) -> F.Column:
+    """'YYYY-MM-DD HH:MM:SS' read as UTC, whatever the session time zone."""
+    from datetime import datetime, timezone
+    moment = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit(int(moment.timestamp()) * 1_000_000))
+
+
 def changed_cells(files: DataFrame, cutoff: str) -> DataFrame:
-    """(series, cell_id) of cells with any workbook modified after ``cutoff``."""
+    """(series, cell_id) of cells with any workbook modified after ``cutoff`` (UTC)."""
     from cellsight.sources.samples import with_folder_keys
-    return (with_folder_keys(files.where(F.col("modified_at") > F.to_timestamp(F.lit(cutoff))))
+    return (with_folder_keys(files.where(F.col("modified_at") > utc_instant(cutoff)))
             .select("series", "cell_id").distinct())
 
 
