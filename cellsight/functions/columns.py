@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KEY = ["series", "cell_id"]
@@ -30,6 +30,3 @@ def safe_div(a: Column, b: Column) -> Column:
     """a / b, NULL when b is 0 or NULL (ANSI mode raises on a zero divisor)."""
     return F.try_divide(a, b)
 
-
-def with_nulls_for_nan(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.withColumns({n: nan_to_null(n) for n in names})

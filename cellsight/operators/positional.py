@@ -2,7 +2,7 @@
 
 Trailing features ("the last w rows", "k rows earlier", "running total")
 need each cell's rows in order. A window partitioned by cell alone sends a
-whole cell to one task, and a reference cell can hold a large share of all
+whole cell to one task, and one long-running cell can hold a large share of all
 cycles. Here the rows of a cell are cut into blocks of ``block_rows``
 consecutive positions; each block also receives copies of the ``halo`` rows
 before it, so any window that looks back at most ``halo`` rows gives, inside

@@ -32,8 +32,12 @@ def fleet_from_samples(samples: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def cycle_extras(samples: DataFrame) -> DataFrame:
-    """Curve, charge-time, resistance and ranked-peak features per cycle (outer-joined)."""
-    ica, dva = CV.analyzed(samples, "ica"), CV.analyzed(samples, "dva")
+    """Curve, charge-time, resistance and ranked-peak features per cycle (outer-joined).
+
+    Each curve's analysis feeds two branches; it is materialised once so the
+    Python kernel runs once per curve.
+    """
+    ica, dva = reuse(CV.analyzed(samples, "ica")), reuse(CV.analyzed(samples, "dva"))
     parts = [CV.ica_features(ica), CV.dva_features(dva), LG.charge_time(samples),
              LG.resistance_proxy(samples), CV.ranked_peaks(ica, dva)]
     out = parts[0]

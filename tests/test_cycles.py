@@ -1,7 +1,6 @@
 """Cycle labelling on made-up fade curves with known answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellsight.operators import cycles as C
 from cellsight.operators import features as FT
@@ -109,4 +108,3 @@ def test_plans_keep_python_out_of_cycle_chain(spark):
     t = telemetry(spark, linear_fade(60, 0.003))
     plan = FT.feature_matrix(I.fleet_cycles(t, specs(spark)))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None
