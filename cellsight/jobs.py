@@ -182,6 +182,11 @@ def approx_telemetry_percentiles(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "cell_telemetry"), ["step_index", "voltage_v", "temperature_c"]))
 
 
+def projected_end_of_life(spark: SparkSession, root: str) -> DataFrame:
+    """Per kept cell: fade rate, and EOL cycle reached or projected from the fade."""
+    return FL.projected_end_of_life(ingest_fleet(spark, root))
+
+
 def cycle_index_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Gaps in each cell's kept cycle indices."""
     return FL.cycle_index_gaps(extract_cycles(spark, root))

@@ -83,6 +83,33 @@ def cycle_index_gaps(cycles: DataFrame) -> DataFrame:
                     (F.col("cycle_index") - F.col("after_cycle") - 1).alias("missing")))
 
 
+def projected_end_of_life(cycles: DataFrame, threshold: float = 0.80) -> DataFrame:
+    """Per kept cell: its fade rate and where it ends or is projected to end.
+
+    The fade rate is the least-squares slope of SOH on cycle index over all
+    the cell's kept cycles. A cell that reached end of life keeps its EOL
+    cycle; a censored cell that is fading is projected from its last cycle
+    along that slope to the first cycle below ``threshold``; a cell that is
+    not fading gets no projection. One grouped aggregate, so a long cell is
+    combined map-side like any other.
+    """
+    agg = (cycles.groupBy(*KEY)
+           .agg(F.count(F.lit(1)).alias("n_cycles"), F.min("cycle_index").alias("first_cycle"),
+                F.max("cycle_index").alias("last_cycle"),
+                F.max_by("soh", "cycle_index").alias("last_soh"),
+                F.regr_slope("soh", F.col("cycle_index").cast("double")).alias("_slope"),
+                F.min(F.when(F.col("rul") == 0, F.col("cycle_index"))).alias("_eol")))
+    slope = F.col("_slope")
+    ahead = F.ceil((F.col("last_soh") - F.lit(threshold)) / -slope)
+    projected = (F.when(F.col("_eol").isNotNull(), F.col("_eol"))
+                 .when(slope < 0, F.col("last_cycle") + F.greatest(ahead, F.lit(1))))
+    return agg.select(*KEY, "n_cycles", "first_cycle", "last_cycle", "last_soh",
+                      (slope * 100).alias("fade_per_100_cycles"),
+                      F.col("_eol").isNotNull().alias("reached_eol"),
+                      projected.cast("long").alias("projected_eol_cycle"),
+                      (projected - F.col("last_cycle")).cast("long").alias("projected_rul"))
+
+
 def _fleet_sql():
     from cellsight.operators.cycles import CYCLE_CHAIN_CTES, SAMPLES_CTE
     head = "WITH " + ",".join((SAMPLES_CTE,) + CYCLE_CHAIN_CTES)
@@ -110,8 +137,25 @@ SELECT series, cell_id, after_cycle, cycle_index AS next_cycle, cycle_index - af
 FROM (SELECT *, lag(cycle_index) OVER (PARTITION BY series, cell_id ORDER BY cycle_index) AS after_cycle
       FROM extract_cycles) t
 WHERE cycle_index - after_cycle > 1"""
-    return latest, fade, eol, gaps
+    projection = head + """,
+a AS (
+  SELECT series, cell_id, CAST(count(*) AS BIGINT) AS n_cycles, min(cycle_index) AS first_cycle,
+         max(cycle_index) AS last_cycle, arg_max(soh, cycle_index) AS last_soh,
+         regr_slope(soh, CAST(cycle_index AS DOUBLE)) AS slope,
+         min(CASE WHEN rul = 0 THEN cycle_index END) AS eol
+  FROM ingest_fleet GROUP BY series, cell_id
+), p AS (
+  SELECT *, CASE WHEN eol IS NOT NULL THEN eol
+                 WHEN slope < 0 THEN last_cycle + greatest(ceil((last_soh - 0.8) / -slope), 1) END AS proj
+  FROM a
+)
+SELECT series, cell_id, n_cycles, first_cycle, last_cycle, last_soh, slope * 100 AS fade_per_100_cycles,
+       eol IS NOT NULL AS reached_eol, CAST(proj AS BIGINT) AS projected_eol_cycle,
+       CAST(proj - last_cycle AS BIGINT) AS projected_rul
+FROM p"""
+    return latest, fade, eol, gaps, projection
 
 
 # Reference SQL (DuckDB) for the fleet views.
-LATEST_CYCLES_SQL, CAPACITY_FADE_CURVE_SQL, EOL_STATISTICS_SQL, CYCLE_INDEX_GAPS_SQL = _fleet_sql()
+(LATEST_CYCLES_SQL, CAPACITY_FADE_CURVE_SQL, EOL_STATISTICS_SQL, CYCLE_INDEX_GAPS_SQL,
+ PROJECTED_END_OF_LIFE_SQL) = _fleet_sql()
