@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from cellsight.operators import cycles as C
 from cellsight.operators.reports import cell_report
-from cellsight.schemas import CYCLE_COLUMNS
-from cellsight.sources.samples import clean_samples
+from cellsight.schemas import CYCLE_COLUMNS, CYCLES
+from cellsight.sources.layout import unreadable_files
+from cellsight.sources.samples import clean_samples, with_folder_keys
 
 log = logging.getLogger(__name__)
 
@@ -49,25 +53,24 @@ def write_by_series(df: DataFrame, path: str) -> None:
      .partitionBy("series", "cell_bucket").parquet(path))
 
 
-def read_cycle_table(spark, path: str) -> DataFrame:
-    """The written cycle table with its explicit schema."""
-    from cellsight.schemas import CYCLES
-    from pyspark.sql import types as T
+def read_cycle_table(spark, path: str, series: list[str] | None = None) -> DataFrame:
+    """The written cycle table with its explicit schema; ``series`` limits the read to those
+    series' partitions (a series that was never written simply contributes no rows)."""
     schema = T.StructType([*CYCLES.fields, T.StructField("cell_bucket", T.IntegerType())])
-    return (spark.read.schema(schema).parquet(path)
-            .where(F.col("cell_id").isNotNull()).select(*CYCLE_COLUMNS))
+    rows = spark.read.schema(schema).parquet(path)
+    if series is not None:
+        rows = rows.where(F.col("series").isin(list(series)))
+    return rows.where(F.col("cell_id").isNotNull()).select(*CYCLE_COLUMNS)
 
 
 def utc_instant(text: str) -> F.Column:
     """'YYYY-MM-DD HH:MM:SS' read as UTC, whatever the session time zone."""
-    from datetime import datetime, timezone
     moment = datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
     return F.timestamp_micros(F.lit(int(moment.timestamp()) * 1_000_000))
 
 
 def changed_cells(files: DataFrame, cutoff: str) -> DataFrame:
     """(series, cell_id) of cells with any workbook modified after ``cutoff`` (UTC)."""
-    from cellsight.sources.samples import with_folder_keys
     return (with_folder_keys(files.where(F.col("modified_at") > utc_instant(cutoff)))
             .select("series", "cell_id").distinct())
 
@@ -75,7 +78,6 @@ def changed_cells(files: DataFrame, cutoff: str) -> DataFrame:
 def reingest_cells(telemetry: DataFrame, specs: DataFrame, cells: DataFrame,
                    threshold: float = C.EOL_THRESHOLD, min_cycles: int = C.MIN_CYCLES) -> DataFrame:
     """Cycle-table rows of the given cells only; every ingest rule is per cell, so this is exact."""
-    from cellsight.sources.samples import with_folder_keys
     rows = with_folder_keys(telemetry).join(cells, ["series", "cell_id"], "left_semi") \
         .drop("series", "cell_id")
     return fleet_cycles(rows, specs, threshold, min_cycles)
@@ -109,8 +111,6 @@ def merge_cells(spark, target: str, recomputed: DataFrame, cells: DataFrame, sta
     fresh = (kept.unionByName(recomputed.select(*CYCLE_COLUMNS))
              .withColumn("cell_bucket", cell_bucket(F.col("cell_id"))).unionByName(markers))
     write_by_series(fresh, staging)
-    from cellsight.schemas import CYCLES
-    from pyspark.sql import types as T
     schema = T.StructType([*CYCLES.fields, T.StructField("cell_bucket", T.IntegerType())])
     write_by_series(spark.read.schema(schema).parquet(staging), target)
 
@@ -130,8 +130,6 @@ def run_ingest(telemetry: DataFrame, files: DataFrame, specs: DataFrame, out_roo
                threshold: float = C.EOL_THRESHOLD, min_cycles: int = C.MIN_CYCLES,
                log_cells: bool = False) -> dict[str, str]:
     """Writes the cycle table, the quarantine and reject side tables, and a cell report."""
-    from cellsight.sources.layout import unreadable_files
-
     out = {name: f"{out_root.rstrip('/')}/{name}" for name in
            ("cycles", "implausible_cycles", "rejected_files", "cell_report")}
     labelled = extracted_cycles(telemetry, specs, threshold)

@@ -45,3 +45,31 @@ def test_landed_samples_round_trip(spark):
     land_samples(t.unionByName(t), f"{work}/samples")
     back = spark.read.parquet(f"{work}/samples").select(*sample_table(t).columns)
     assert sorted(back.collect()) == sorted(sample_table(t).collect())
+
+
+def test_run_ingest_writes_side_tables(spark):
+    from cellsight.plans.ingest import run_ingest
+    from cellsight.schemas import WORKBOOK_FILES
+    work = tempfile.mkdtemp()
+    t = telemetry(spark, {**linear_fade(60, 0.003), 61: 0.05}, cell="CS2_A")
+    # Made-up listing: the data file plus a legacy export and a truncated one that decode to nothing.
+    files = spark.createDataFrame([("raw/CS2/CS2_A/f1.xlsx", 100, None), ("raw/CS2/CS2_A/old.XLS", 10, None),
+                                   ("raw/CS2/CS2_B/cut.xlsx", 1, None)], WORKBOOK_FILES)
+    out = run_ingest(t, files, specs(spark), work, log_cells=True)
+    rejects = {r.path: r.reason for r in spark.read.parquet(out["rejected_files"]).collect()}
+    assert rejects == {"raw/CS2/CS2_A/old.XLS": "legacy_format", "raw/CS2/CS2_B/cut.xlsx": "unreadable"}
+    quarantined = spark.read.parquet(out["implausible_cycles"]).collect()
+    assert [(r.cycle_index, r.reason) for r in quarantined] == [(61, "too_low")]
+    assert I.read_cycle_table(spark, out["cycles"]).count() == 60
+    report = spark.read.parquet(out["cell_report"]).collect()
+    assert [(r.cell_id, r.n_cycles, r.skipped_short) for r in report] == [("CS2_A", 60, False)]
+
+
+def test_cycle_table_read_prunes_series(spark):
+    work = tempfile.mkdtemp()
+    a = telemetry(spark, linear_fade(60, 0.003), cell="CS2_A")
+    I.write_by_series(I.fleet_cycles(a, specs(spark)), f"{work}/cycles")
+    df = I.read_cycle_table(spark, f"{work}/cycles", ["CX2"])
+    assert df.count() == 0
+    assert "PartitionFilters: [isnotnull(series" in df._jdf.queryExecution().executedPlan().toString()
+    assert I.read_cycle_table(spark, f"{work}/cycles", ["CS2", "CX2"]).count() == 60

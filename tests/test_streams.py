@@ -54,3 +54,27 @@ def test_buffer_rule_ignores_order():
     a = SU._merge_buffer({}, pd.DataFrame(recs), 2)
     b = SU._merge_buffer({}, pd.DataFrame(recs[::-1]), 2)
     assert a == b and sorted(a) == [2, 3]
+
+
+def test_telemetry_repeats_across_batches_count_once(spark, sf001):
+    from cellsight.operators.cycles import cycle_summary
+    from cellsight.schemas import CELL_TELEMETRY
+    from cellsight.sources.samples import clean_samples
+    from cellsight.streaming.telemetry import run_summary
+    work = tempfile.mkdtemp()
+    rows = spark.read.schema(CELL_TELEMETRY).parquet(f"{sf001}/cell_telemetry.parquet")
+    part = rows.withColumn("_p", F.pmod(F.xxhash64("path", "row_number"), F.lit(3)))
+    for i in range(3):
+        part.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(f"{work}/src/part{i}")
+    # The same rows again in a later file: repeats spread over batches.
+    rows.limit(500).coalesce(1).write.parquet(f"{work}/src/part3")
+    stream = spark.readStream.schema(CELL_TELEMETRY).option("maxFilesPerTrigger", 1).parquet(f"{work}/src/part*")
+    run_summary(stream, f"{work}/out", f"{work}/ck")
+    got = newest_per_key(spark, f"{work}/out", ["series", "cell_id", "cycle_index"])
+    want = cycle_summary(clean_samples(rows, ["current_a", "voltage_v", "discharge_capacity_ah", "temperature_c"]))
+    g = {(r.cell_id, r.cycle_index): r for r in got.collect()}
+    w = {(r.cell_id, r.cycle_index): r for r in want.collect()}
+    assert set(g) == set(w)
+    for k, r in w.items():
+        assert g[k].n_samples == r.n_samples
+        assert g[k].voltage_mean == pytest.approx(r.voltage_mean)
