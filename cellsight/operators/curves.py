@@ -40,19 +40,15 @@ CURVE_INPUTS = ["current_a", "voltage_v", "charge_capacity_ah", "discharge_capac
 def leg_points(samples: DataFrame, curve: str) -> DataFrame:
     """Per cycle: ``xs`` and ``ys`` of the leg, ordered by x then sample order.
 
-    The leg samples are hash-partitioned by cycle into the session's shuffle
-    partition count before grouping: the grouping reuses that partitioning,
-    and the fixed count keeps adaptive execution from folding the (small,
-    but CPU-heavy) curve stage into a single task.
+    Samples arrive hash-partitioned by cycle (see ``clean_samples``), so the
+    grouping runs in the same stage as the dedup, with no further exchange.
     """
     sign, x, y = LEGS[curve]
-    parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     leg = F.col("current_a") > 0 if sign > 0 else F.col("current_a") < 0
     pts = F.array_sort(F.collect_list(F.struct(F.col(x).alias("x"), "path", "sheet_name", "row_number",
                                                F.col(y).alias("y"))))
     return (samples.where(leg & F.col("voltage_v").isNotNull()
                           & F.col(x).isNotNull() & F.col(y).isNotNull())
-            .repartition(parts, *CYCLE_KEY)
             .groupBy(*CYCLE_KEY).agg(pts.alias("_pts"))
             .select(*CYCLE_KEY, F.transform("_pts", lambda p: p["x"]).alias("xs"),
                     F.transform("_pts", lambda p: p["y"]).alias("ys")))

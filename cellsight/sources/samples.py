@@ -7,9 +7,11 @@ empty and write NaN for missing readings; this module removes the repeats,
 drops rows without a cycle and turns NaN into NULL.
 
 Scale: the repeats of a row can sit in any input split, so removing them takes
-one shuffle. It is keyed on the row's own identity (path, sheet, row), which
-spreads even the hottest cell evenly over all reducers; everything after it
-works on pre-aggregated data.
+one shuffle. It is keyed on the cycle (series, cell, cycle index), which all
+copies of a row share: a cycle holds a few hundred samples at most, so even
+the hottest cell spreads over all reducers, and the per-cycle aggregates,
+windows and curve grouping that follow reuse this partitioning without a
+second exchange.
 """
 
 from __future__ import annotations
@@ -54,11 +56,13 @@ def clean_samples(telemetry: DataFrame, columns: list[str] | None = None,
     cond = F.col("cycle_index").isNotNull() & ~F.col("sheet_name").contains(INFO_SHEET_WORD)
     if keep is not None:
         cond = cond & keep
-    rows = (telemetry
-            .where(cond)
-            .select(*ROW_ID, "cycle_index", *carried)
-            .dropDuplicates(ROW_ID))
-    return with_folder_keys(rows).withColumns({m: nan_to_null(m) for m in doubles})
+    # Copies of a row share path and cycle, hence the cycle key: hash-partitioning by the cycle
+    # key puts them together, so one shuffle serves the dedup (on cycle key + row identity) and
+    # every later per-cycle grouping or window, which then needs no exchange of its own.
+    rows = (with_folder_keys(telemetry.where(cond).select(*ROW_ID, "cycle_index", *carried))
+            .repartition(*CYCLE_KEY)
+            .dropDuplicates([*CYCLE_KEY, *ROW_ID]))
+    return rows.withColumns({m: nan_to_null(m) for m in doubles})
 
 
 def number_samples(samples: DataFrame, file_order: list | None = None) -> DataFrame:

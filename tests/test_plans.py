@@ -33,6 +33,7 @@ def test_scan_is_pruned_and_filtered(spark, sf001):
     assert "IsNotNull(cycle_index)" in scan and "LessThan(current_a,0.0)" in scan
 
 
-def test_cycle_summary_shuffles_twice(spark, sf001):
-    text = plan(jobs.cycle_summary(spark, sf001))
-    assert text.count("Exchange hashpartitioning") == 2
+def test_one_shuffle_serves_dedup_and_cycle_grouping(spark, sf001):
+    for job in (jobs.cycle_summary, jobs.ica_features, jobs.scan_workbooks):
+        text = plan(job(spark, sf001))
+        assert text.count("Exchange hashpartitioning") == 1, job.__name__
