@@ -326,7 +326,7 @@ def curve_peaks(spark: SparkSession, root: str) -> DataFrame:
 def ranked_peaks(spark: SparkSession, root: str) -> DataFrame:
     """The peak fields scoring requests carry, per cycle."""
     s = reuse(_curve_samples(spark, root))
-    return CV.ranked_peaks(CV.analyzed(s, "ica"), CV.analyzed(s, "dva"))
+    return CV.ranked_peaks(CV.analyzed(s, "ica", clustered=False), CV.analyzed(s, "dva", clustered=False))
 
 
 def ica_curve(spark: SparkSession, root: str) -> DataFrame:

@@ -37,18 +37,25 @@ LEGS = {
 CURVE_INPUTS = ["current_a", "voltage_v", "charge_capacity_ah", "discharge_capacity_ah"]
 
 
-def leg_points(samples: DataFrame, curve: str) -> DataFrame:
+def leg_points(samples: DataFrame, curve: str, clustered: bool = True) -> DataFrame:
     """Per cycle: ``xs`` and ``ys`` of the leg, ordered by x then sample order.
 
-    Samples arrive hash-partitioned by cycle (see ``clean_samples``), so the
-    grouping runs in the same stage as the dedup, with no further exchange.
+    Fresh samples arrive hash-partitioned by cycle (see ``clean_samples``), so
+    the grouping runs in the same stage as the dedup with no further
+    exchange. Materialised samples (``clustered=False``) have lost that
+    layout; they are re-partitioned by cycle into the session's fixed
+    partition count, which adaptive coalescing leaves alone, so the
+    CPU-heavy curve step keeps its parallelism.
     """
     sign, x, y = LEGS[curve]
     leg = F.col("current_a") > 0 if sign > 0 else F.col("current_a") < 0
     pts = F.array_sort(F.collect_list(F.struct(F.col(x).alias("x"), "path", "sheet_name", "row_number",
                                                F.col(y).alias("y"))))
-    return (samples.where(leg & F.col("voltage_v").isNotNull()
-                          & F.col(x).isNotNull() & F.col(y).isNotNull())
+    rows = samples.where(leg & F.col("voltage_v").isNotNull() & F.col(x).isNotNull() & F.col(y).isNotNull())
+    if not clustered:
+        parts = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(parts, *CYCLE_KEY)
+    return (rows
             .groupBy(*CYCLE_KEY).agg(pts.alias("_pts"))
             .select(*CYCLE_KEY, F.transform("_pts", lambda p: p["x"]).alias("xs"),
                     F.transform("_pts", lambda p: p["y"]).alias("ys")))
@@ -111,10 +118,10 @@ def _grid_udf(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"grid": grids, "values": values})
 
 
-def analyzed(samples: DataFrame, curve: str) -> DataFrame:
+def analyzed(samples: DataFrame, curve: str, clustered: bool = True) -> DataFrame:
     """Per cycle of the leg: struct ``a`` with the dominant peak, the area and the
     second-highest peak height (all NULL for a degenerate curve)."""
-    pts = leg_points(samples, curve)
+    pts = leg_points(samples, curve, clustered)
     return pts.select(*CYCLE_KEY, _summary_udf(curve == "dva")(F.col("xs"), F.col("ys")).alias("a"))
 
 

@@ -1,7 +1,7 @@
 """The model-input table: trailing features joined with curve and leg features per cycle.
 
-Every branch starts from the same distinct-sample DataFrame, so Spark plans
-the dedup shuffle once and reuses its output for the cycle chain, both
+Every branch starts from the same distinct-sample table, materialised once
+(the dedup runs once, not once per branch), and feeds the cycle chain, both
 curves and the leg features. All branches are keyed by (series, cell,
 cycle); the joins are equi-joins on that key and add or lose no rows.
 """
@@ -37,7 +37,8 @@ def cycle_extras(samples: DataFrame) -> DataFrame:
     Each curve's analysis feeds two branches; it is materialised once so the
     Python kernel runs once per curve.
     """
-    ica, dva = reuse(CV.analyzed(samples, "ica")), reuse(CV.analyzed(samples, "dva"))
+    ica = reuse(CV.analyzed(samples, "ica", clustered=False))
+    dva = reuse(CV.analyzed(samples, "dva", clustered=False))
     parts = [CV.ica_features(ica), CV.dva_features(dva), LG.charge_time(samples),
              LG.resistance_proxy(samples), CV.ranked_peaks(ica, dva)]
     out = parts[0]

@@ -58,9 +58,12 @@ def clean_samples(telemetry: DataFrame, columns: list[str] | None = None,
         cond = cond & keep
     # Copies of a row share path and cycle, hence the cycle key: hash-partitioning by the cycle
     # key puts them together, so one shuffle serves the dedup (on cycle key + row identity) and
-    # every later per-cycle grouping or window, which then needs no exchange of its own.
+    # every later per-cycle grouping or window, which then needs no exchange of its own. The
+    # partition count is the session's, fixed, so adaptive coalescing cannot fold CPU-heavy
+    # per-cycle work (curve kernels) into a few tasks.
+    parts = int(telemetry.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (with_folder_keys(telemetry.where(cond).select(*ROW_ID, "cycle_index", *carried))
-            .repartition(*CYCLE_KEY)
+            .repartition(parts, *CYCLE_KEY)
             .dropDuplicates([*CYCLE_KEY, *ROW_ID]))
     return rows.withColumns({m: nan_to_null(m) for m in doubles})
 
