@@ -89,7 +89,8 @@ def projected_end_of_life(cycles: DataFrame, threshold: float = 0.80) -> DataFra
     The fade rate is the least-squares slope of SOH on cycle index over all
     the cell's kept cycles. A cell that reached end of life keeps its EOL
     cycle; a censored cell that is fading is projected from its last cycle
-    along that slope to the first cycle below ``threshold``; a cell that is
+    along that slope to the first cycle strictly below ``threshold`` (as end
+    of life itself is strict); a cell that is
     not fading gets no projection. One grouped aggregate, so a long cell is
     combined map-side like any other.
     """
@@ -100,9 +101,10 @@ def projected_end_of_life(cycles: DataFrame, threshold: float = 0.80) -> DataFra
                 F.regr_slope("soh", F.col("cycle_index").cast("double")).alias("_slope"),
                 F.min(F.when(F.col("rul") == 0, F.col("cycle_index"))).alias("_eol")))
     slope = F.col("_slope")
-    ahead = F.ceil((F.col("last_soh") - F.lit(threshold)) / -slope)
+    # First whole step k with last_soh + k * slope strictly below the threshold.
+    ahead = F.floor((F.col("last_soh") - F.lit(threshold)) / -slope) + 1
     projected = (F.when(F.col("_eol").isNotNull(), F.col("_eol"))
-                 .when(slope < 0, F.col("last_cycle") + F.greatest(ahead, F.lit(1))))
+                 .when(slope < 0, F.col("last_cycle") + ahead))
     return agg.select(*KEY, "n_cycles", "first_cycle", "last_cycle", "last_soh",
                       (slope * 100).alias("fade_per_100_cycles"),
                       F.col("_eol").isNotNull().alias("reached_eol"),
@@ -146,7 +148,7 @@ a AS (
   FROM ingest_fleet GROUP BY series, cell_id
 ), p AS (
   SELECT *, CASE WHEN eol IS NOT NULL THEN eol
-                 WHEN slope < 0 THEN last_cycle + greatest(ceil((last_soh - 0.8) / -slope), 1) END AS proj
+                 WHEN slope < 0 THEN last_cycle + floor((last_soh - 0.8) / -slope) + 1 END AS proj
   FROM a
 )
 SELECT series, cell_id, n_cycles, first_cycle, last_cycle, last_soh, slope * 100 AS fade_per_100_cycles,

@@ -108,3 +108,19 @@ def test_plans_keep_python_out_of_cycle_chain(spark):
     t = telemetry(spark, linear_fade(60, 0.003))
     plan = FT.feature_matrix(I.fleet_cycles(t, specs(spark)))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_projected_end_of_life(spark):
+    from cellsight.operators.fleet import projected_end_of_life
+    # Made-up cells: one fading linearly and censored, one that reached end of life, one flat.
+    fading = telemetry(spark, {c: 1.1 * (1.0 - 0.002 * c) for c in range(1, 61)}, cell="CS2_F")
+    dead = telemetry(spark, linear_fade(100, 0.003), cell="CS2_D")
+    flat = telemetry(spark, linear_fade(60, 0.0), cell="CS2_S")
+    cycles = I.fleet_cycles(fading.unionByName(dead).unionByName(flat), specs(spark))
+    rows = {r.cell_id: r for r in projected_end_of_life(cycles).collect()}
+    f = rows["CS2_F"]
+    assert f.fade_per_100_cycles == pytest.approx(-0.2)
+    # soh = 1 - 0.002 c is exactly 0.8 at c = 100, which is not below; the first cycle below is 101.
+    assert f.last_cycle == 60 and f.projected_eol_cycle == 101 and f.projected_rul == 41
+    assert rows["CS2_D"].reached_eol and rows["CS2_D"].projected_eol_cycle == 74
+    assert rows["CS2_S"].projected_eol_cycle is None
