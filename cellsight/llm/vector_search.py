@@ -70,7 +70,7 @@ def _nearest(candidates: pd.DataFrame, queries: pd.DataFrame, centre: np.ndarray
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, id_col: str = "vec_id",
-                       vector_col: str = "embedding", k: int = 10, width: float = 4.0, seed: int = 7) -> DataFrame:
+                       vector_col: str = "embedding", k: int = 10, width: float = 1.9, seed: int = 7) -> DataFrame:
     """The ``k`` nearest rows of ``vectors`` to each row of ``queries``, by Euclidean distance.
 
     Every vector is indexed by one bit per rotated dimension and two
