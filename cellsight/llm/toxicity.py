@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Set
+from collections.abc import Iterable, Set
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,7 +56,7 @@ class ToxicityModel:
         return 1 - clean, toxic
 
 
-def telling_terms(docs: list[set[str]], labels: np.ndarray, least_docs: int, chance: float) -> list[str]:
+def telling_terms(docs: Iterable[set[str]], labels: np.ndarray, least_docs: int, chance: float) -> list[str]:
     """Terms found in more toxic documents than chance allows.
 
     With ``W`` terms tested, each has to be ``chance / W`` or less likely, by
@@ -87,7 +87,7 @@ def fit_model(texts: list[str], labels: list[int], *, least_docs: int = 3, chanc
     base = float(np.clip(labels.mean(), 1e-3, 1 - 1e-3)) if len(labels) else 1e-3
     words = []
     if len(labels) and labels.min() < labels.max():
-        words = telling_terms(list(map(text_terms, texts)), labels, least_docs, chance)
+        words = telling_terms(map(text_terms, texts), labels, least_docs, chance)
     if not words:
         return ToxicityModel({}, 0.0, base)
     at = {word: i for i, word in enumerate(words)}
