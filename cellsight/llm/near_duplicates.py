@@ -18,8 +18,9 @@ from cellsight.llm.shared import WordTable, mixed, row_key, run_hashes, store, w
 BAND_ROWS, MANTISSA_BITS = 6, 10
 #: Chance that two registers of unlike minima agree, per value of the kept bits.
 COLLISION = 0.17 / 2**MANTISSA_BITS
-#: Followers that a document is compared with in each band it shares, beside the band's first.
-NEIGHBOURS = 32
+#: Followers that a document is compared with in each band it shares, beside the band's first; they
+#: follow in the order of the next band, so those that share it too come first.
+NEIGHBOURS = 8
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -121,8 +122,8 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     id that links reach) and ``kept`` (it is that id). Equal sets are one node
     from the start. Nodes that share a band of registers are candidates: first
     each with the band's smallest node; then, where a band still holds several
-    components, each with its followers of other components in an order drawn
-    by hash. Candidates whose registers come near the similarity are compared
+    components, each with its followers of other components in the order of
+    the next band. Candidates whose registers come near the similarity are compared
     on their whole sets.
 
     Words are split at ASCII white space, A-Z lower-cased; a text of fewer
@@ -137,7 +138,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     width = 2 * BAND_ROWS
     keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))
-    rows = nodes.select("node", F.explode(keys).alias("band")).repartition("band")
+    following = F.concat(F.slice("keys", 2, bands), F.slice("keys", 1, 1))
+    rows = (nodes.select("node", keys.alias("keys")).select("node", F.explode(F.arrays_zip("keys", following.alias("next"))).alias("at"))
+            .select("node", F.col("at.keys").alias("band"), F.col("at.next").alias("next")).repartition("band"))
     first = rows.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size")).filter("size > 1")
     shared = store(rows.join(first, "band"), "bands")
 
@@ -174,7 +177,7 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     placed = (shared.join(labels("node"), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
               .withColumn("deal", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / 10_000))))
     mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    after = Window.partitionBy("band", "deal").orderBy(F.xxhash64("node", "band"), "node").rowsBetween(1, NEIGHBOURS)
+    after = Window.partitionBy("band", "deal").orderBy("next", "node").rowsBetween(1, NEIGHBOURS)
     near = (placed.join(mixed_bands, "band")
             .withColumn("followers", F.collect_list(F.struct("node", "component")).over(after))
             .select("node", "component", F.explode("followers").alias("near"))
