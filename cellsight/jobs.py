@@ -358,8 +358,11 @@ def _fitted(spark: SparkSession, root: str, kind: str, build):
 
 
 def _tree_run(spark: SparkSession, root: str) -> TR.TreeRun:
-    return _fitted(spark, root, "boosted_trees",
-                   lambda: TR.train_boosted_trees(reuse(feature_matrix(spark, root))))
+    def build():
+        run = TR.train_boosted_trees(reuse(feature_matrix(spark, root)))
+        MDL.save_model(spark, run.model, run.inputs, run_folder(spark, "boosted_trees"), {"version": run.version})
+        return run
+    return _fitted(spark, root, "boosted_trees", build)
 
 
 def train_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
@@ -484,23 +487,6 @@ def train_sequence_regressor(spark: SparkSession, root: str) -> DataFrame:
     return SM2.predict_windows(model, windows.where(F.col("split") == "test"))
 
 
-def _tcn_weights(spark: SparkSession, root: str) -> dict:
-    def build():
-        means, scales = SM2.input_scaling(feature_matrix(spark, root), SQ.window_inputs())
-        return SM2.init_tcn_weights(len(SQ.window_inputs()), input_mean=means, input_scale=scales)
-    return _fitted(spark, root, "tcn_weights", build)
-
-
-def score_sequences_tcn(spark: SparkSession, root: str) -> DataFrame:
-    """One TCN estimate per 30-cycle window (seeded stand-in weights; pass trained ones to the operator)."""
-    return SM2.score_tcn(sequence_windows(spark, root), _tcn_weights(spark, root))
-
-
-def mc_dropout_samples(spark: SparkSession, root: str) -> DataFrame:
-    """100 stochastic TCN passes per window with dropout left on."""
-    return SM2.mc_dropout(sequence_windows(spark, root), _tcn_weights(spark, root))
-
-
 # ---- incremental ingestion -------------------------------------------------------
 
 REINGEST_CUTOFF = "2026-01-01 00:00:00"

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from cellsight.operators import cycles as C
@@ -15,6 +15,7 @@ from cellsight.operators.reports import cell_report
 from cellsight.schemas import CYCLE_COLUMNS, CYCLES
 from cellsight.sources.layout import unreadable_files
 from cellsight.sources.samples import clean_samples, with_folder_keys
+from cellsight.sources.tables import is_missing
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,22 @@ def write_by_series(df: DataFrame, path: str) -> None:
      .partitionBy("series", "cell_bucket").parquet(path))
 
 
+def partition_markers(partitions: DataFrame) -> DataFrame:
+    """One row without a cell for each (series, cell bucket), so that writing replaces it even if no cell remains."""
+    empty = [F.lit(None).cast(field.dataType).alias(field.name) for field in CYCLES.fields if field.name != "series"]
+    return partitions.select("series", *empty, "cell_bucket").select(*CYCLE_COLUMNS, "cell_bucket")
+
+
+def replace_series(cycles: DataFrame, series: DataFrame, path: str) -> None:
+    """Writes the cycle table of the listed ``series`` whole; other series stay as they were.
+
+    A cell that an earlier run kept and this one doesn't is gone afterwards.
+    """
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(CELL_BUCKETS - 1))).alias("cell_bucket")
+    rows = cycles.select(*CYCLE_COLUMNS).withColumn("cell_bucket", cell_bucket(F.col("cell_id")))
+    write_by_series(rows.unionByName(partition_markers(series.select("series").distinct().select("series", buckets))), path)
+
+
 def read_cycle_table(spark, path: str, series: list[str] | None = None) -> DataFrame:
     """The written cycle table with its explicit schema; ``series`` limits the read to those
     series' partitions (a series that was never written simply contributes no rows)."""
@@ -100,16 +117,16 @@ def merge_cells(spark, target: str, recomputed: DataFrame, cells: DataFrame, sta
         .select("series", "cell_bucket").distinct()
     try:
         stored = read_cycle_table(spark, target)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         stored = spark.createDataFrame([], recomputed.schema)
     kept = (stored.withColumn("cell_bucket", cell_bucket(F.col("cell_id")))
             .join(touched, ["series", "cell_bucket"], "left_semi")
             .join(cells, ["series", "cell_id"], "left_anti")
             .drop("cell_bucket"))
-    markers = touched.select(*[F.col(c) if c == "series" else F.lit(None).cast(t).alias(c)
-                               for c, t in recomputed.select(*CYCLE_COLUMNS).dtypes], "cell_bucket")
     fresh = (kept.unionByName(recomputed.select(*CYCLE_COLUMNS))
-             .withColumn("cell_bucket", cell_bucket(F.col("cell_id"))).unionByName(markers))
+             .withColumn("cell_bucket", cell_bucket(F.col("cell_id"))).unionByName(partition_markers(touched)))
     write_by_series(fresh, staging)
     schema = T.StructType([*CYCLES.fields, T.StructField("cell_bucket", T.IntegerType())])
     write_by_series(spark.read.schema(schema).parquet(staging), target)
@@ -135,7 +152,7 @@ def run_ingest(telemetry: DataFrame, files: DataFrame, specs: DataFrame, out_roo
     labelled = extracted_cycles(telemetry, specs, threshold)
     report = cell_report(labelled, min_cycles)
     report.write.mode("overwrite").parquet(out["cell_report"])
-    write_by_series(C.keep_long_cells(labelled, min_cycles).select(*CYCLE_COLUMNS), out["cycles"])
+    replace_series(C.keep_long_cells(labelled, min_cycles), labelled, out["cycles"])
     summary = C.cycle_summary(clean_samples(telemetry, CYCLE_INPUTS, F.col("current_a") < 0))
     C.implausible_cycles(summary, specs).write.mode("overwrite").parquet(out["implausible_cycles"])
     unreadable_files(files, telemetry).write.mode("overwrite").parquet(out["rejected_files"])

@@ -59,10 +59,11 @@ def train_boosted_trees(features: DataFrame, test_cells=None, inputs: list[str]
     test = rows.where(F.col("split") == "test")
     fold_train, fold_valid = validation_fold(train)
     if fold_valid.limit(1).count() == 0:
-        fold_train, fold_valid = train, train
+        raise ValueError("no cell is long enough for a validation fold; early stopping needs held-out rows")
     rounds, residuals = MD.early_stopped_rounds(fold_train, fold_valid, inputs)
     model = MD.fit_trees(train, inputs, rounds)
-    version = f"boosted_trees-r{rounds}-d6-lr0.05-s42"
+    data = train.agg(F.bit_xor(F.xxhash64(*CYCLE_KEY, "rul", *inputs)).alias("data")).first()["data"] or 0
+    version = f"boosted_trees-r{rounds}-d6-lr0.05-s42-{data & 0xFFFFFFFFFFFFFFFF:016x}"
     return TreeRun(model, inputs, rounds, version, train, test, residuals)
 
 

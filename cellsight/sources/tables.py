@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellsight import schemas
@@ -11,6 +12,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table from the folder ``root`` (``<root>/<name>.parquet``)."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))

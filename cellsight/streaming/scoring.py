@@ -33,12 +33,11 @@ def predict_buffers(served: SC.ServedModel, buffers: DataFrame,
         "confidence_level", "model_version")
 
 
-def run_buffer_predictions(served: SC.ServedModel, updates: DataFrame, out: str, checkpoint: str,
-                           idle_days: int | None = 60):
+def run_buffer_predictions(served: SC.ServedModel, updates: DataFrame, out: str, checkpoint: str):
     """Scores every cell whose buffer changed in a batch; written by batch id."""
     def write(df, batch_id):
         predict_buffers(served, df).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    return run_available(SU.buffer_stream(updates, idle_days=idle_days).writeStream.outputMode("update")
+    return run_available(SU.buffer_stream(updates).writeStream.outputMode("update")
                          .foreachBatch(write), checkpoint)
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellsight.sources.tables import is_missing
+
 
 def write_batch(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that overwrites ``<path>/batch_id=<id>``: replays are idempotent."""
@@ -20,8 +23,8 @@ def newest_per_key(spark: SparkSession, path: str, key: list[str], schema: str |
     reader = spark.read
     try:
         rows = reader.parquet(path)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or not is_missing(error):
             raise
         return spark.createDataFrame([], schema)
     newest = rows.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))

@@ -5,9 +5,9 @@ its counting record (greatest ``arrived_at``, then greatest ``update_id``).
 It is kept by ``applyInPandasWithState`` keyed by cell: state is at most 30
 records per cell, repeats change nothing, and records older than a full
 buffer are ignored, so the final buffer does not depend on arrival order.
-With ``idle_days`` set, the stream carries a watermark on ``event_time``
-of that many days and a cell's state expires once the watermark passes its
-last update by that much; updates later than the watermark are dropped.
+State never expires: a cell that returns after months, or an old file that
+comes late, is merged like any other, and a fleet's state stays at 30
+records a cell.
 """
 
 from __future__ import annotations
@@ -28,45 +28,26 @@ BUFFER = 30
 BUFFER_SCHEMA = ("cell_id string, cycle_index bigint, position bigint, update_id bigint, "
                  "arrived_at timestamp, event_time timestamp, "
                  + ", ".join(f"{f} double" for f in CYCLE_FIELDS))
-STATE_SCHEMA = "records string, last_event_us bigint"
+STATE_SCHEMA = "records string"
 RECORD_COLS = ["cycle_index", "update_id", "arrived_at", "event_time", *CYCLE_FIELDS]
 
 
 def _merge_buffer(records: dict, batch: pd.DataFrame, size: int) -> dict:
     """Buffer (cycle -> record) after adding a batch of updates."""
-    for rec in batch.to_dict("records"):
-        ci = int(rec["cycle_index"])
-        if ci not in records and len(records) >= size and ci < min(records):
-            continue
-        old = records.get(ci)
-        rank = (rec["arrived_at"], rec["update_id"])
-        if old is None or rank > (old["arrived_at"], old["update_id"]):
-            records[ci] = rec
-        if len(records) > size:
-            del records[min(records)]
-    return records
-
-
-def _buffer_fn(size: int, idle_days: int | None):
+    held = pd.DataFrame(list(records.values()), columns=batch.columns).astype(object)
+    latest = (pd.concat([held, batch.astype(object)]).sort_values(["cycle_index", "arrived_at", "update_id"])
+              .drop_duplicates("cycle_index", keep="last").tail(size))
+    return {int(rec["cycle_index"]): rec for rec in latest.to_dict("records")}
+
+
+def _buffer_fn(size: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        records, last_event = {}, 0
-        if state.exists:
-            for rec in json.loads(state.get[0]):
-                records[int(rec["cycle_index"])] = rec
-            last_event = int(state.get[1])
+        records = {int(rec["cycle_index"]): rec for rec in json.loads(state.get[0])} if state.exists else {}
         for batch in batches:
-            b = batch[RECORD_COLS].copy()
-            b["arrived_at"] = b["arrived_at"].astype("int64")
-            b["event_time"] = b["event_time"].astype("int64")
-            b = b.astype({"cycle_index": "int64", "update_id": "int64"})
+            b = batch[RECORD_COLS].astype({"arrived_at": "int64", "event_time": "int64", "cycle_index": "int64",
+                                           "update_id": "int64"}).astype(object)
             records = _merge_buffer(records, b.where(pd.notna(b), None), size)
-            last_event = max(last_event, int(b["event_time"].max()) // 1000)
-        state.update((json.dumps(list(records.values())), last_event))
-        if idle_days:
-            state.setTimeoutTimestamp(last_event // 1000 + 2 * idle_days * 86_400_000)
+        state.update((json.dumps(list(records.values())),))
         rows = [records[c] for c in sorted(records)]
         out = pd.DataFrame(rows, columns=RECORD_COLS)
         out.insert(0, "cell_id", key[0])
@@ -78,15 +59,11 @@ def _buffer_fn(size: int, idle_days: int | None):
     return update
 
 
-def buffer_stream(updates: DataFrame, size: int = BUFFER, idle_days: int | None = None) -> DataFrame:
+def buffer_stream(updates: DataFrame, size: int = BUFFER) -> DataFrame:
     """Each touched cell's current buffer, emitted whenever a batch changes it."""
-    timeout = GroupStateTimeout.NoTimeout
-    if idle_days:
-        updates = updates.withWatermark("event_time", f"{idle_days} days")
-        timeout = GroupStateTimeout.EventTimeTimeout
     return (updates.groupBy("cell_id")
-            .applyInPandasWithState(_buffer_fn(size, idle_days), BUFFER_SCHEMA, STATE_SCHEMA,
-                                    "update", timeout))
+            .applyInPandasWithState(_buffer_fn(size), BUFFER_SCHEMA, STATE_SCHEMA,
+                                    "update", GroupStateTimeout.NoTimeout))
 
 
 def merged_stream(updates: DataFrame) -> DataFrame:
@@ -104,9 +81,8 @@ def merged_stream(updates: DataFrame) -> DataFrame:
                     *[F.col(f"_r.{c}").alias(c) for c in CYCLE_FIELDS]))
 
 
-def run_buffers(updates: DataFrame, out: str, checkpoint: str, size: int = BUFFER,
-                idle_days: int | None = None):
-    return run_available(buffer_stream(updates, size, idle_days).writeStream.outputMode("update")
+def run_buffers(updates: DataFrame, out: str, checkpoint: str, size: int = BUFFER):
+    return run_available(buffer_stream(updates, size).writeStream.outputMode("update")
                          .foreachBatch(write_batch(out)), checkpoint)
 
 

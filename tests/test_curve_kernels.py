@@ -1,4 +1,6 @@
-"""The curve kernel against straightforward loop versions and analytic curves."""
+"""The curve kernel against the definition of a peak and analytic curves."""
+
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -6,60 +8,42 @@ import pytest
 from cellsight.functions import curve_kernels as K
 
 
-def loop_local_maxima(v):
-    peaks, n, i = [], v.size, 1
-    while i < n - 1:
-        if v[i - 1] < v[i]:
-            ahead = i + 1
-            while ahead < n - 1 and v[ahead] == v[i]:
-                ahead += 1
-            if v[ahead] < v[i]:
-                peaks.append((i + ahead - 1) // 2)
-                i = ahead
-        i += 1
-    return peaks
-
-
-def loop_peaks(v, min_height=0.0, min_width=1.0):
-    out = []
-    for p in loop_local_maxima(v):
-        if v[p] < min_height:
+def direct_peaks(v, min_height=0.0):
+    """Peaks by their definition: a run of equal values above both neighbours, measured
+    against the lowest points of the stretches around it that nothing higher interrupts."""
+    runs = [[i for i, _ in group] for _, group in groupby(enumerate(v), key=lambda x: x[1])]
+    found = []
+    for before, run, after in zip(runs, runs[1:], runs[2:]):
+        top = v[run[0]]
+        if top < min_height or v[before[-1]] > top or v[after[0]] > top:
             continue
-        left_min, lb, i = v[p], p, p
-        while i >= 0 and v[i] <= v[p]:
-            if v[i] < left_min:
-                left_min, lb = v[i], i
-            i -= 1
-        right_min, rb, i = v[p], p, p
-        while i <= v.size - 1 and v[i] <= v[p]:
-            if v[i] < right_min:
-                right_min, rb = v[i], i
-            i += 1
-        prom = v[p] - max(left_min, right_min)
-        h = v[p] - prom / 2
-        i = p
-        while lb < i and h < v[i]:
-            i -= 1
-        left = float(i) + ((h - v[i]) / (v[i + 1] - v[i]) if v[i] < h else 0.0)
-        i = p
-        while i < rb and h < v[i]:
-            i += 1
-        right = float(i) - ((h - v[i]) / (v[i - 1] - v[i]) if v[i] < h else 0.0)
-        if right - left >= min_width:
-            out.append((p, float(v[p]), float(prom), float(right - left)))
-    return out
+        middle = (run[0] + run[-1]) // 2
+        higher = np.flatnonzero(v > top)
+        left = v[max(higher[higher < middle], default=-1) + 1:middle + 1]
+        right = v[middle:min(higher[higher > middle], default=len(v))]
+        prominence = top - max(left.min(), right.min())
+        level = top - prominence / 2
+
+        def crossing(side):
+            """Distance from the peak to where the curve first falls to ``level``."""
+            away = np.flatnonzero(side <= level)[0]
+            return away - (level - side[away]) / (side[away - 1] - side[away])
+
+        found.append((middle, top, prominence, crossing(left[::-1]) + crossing(right)))
+    return found
 
 
 @pytest.mark.parametrize("seed", range(40))
-def test_peaks_equal_loop_version(seed):
+def test_peaks_follow_their_definition(seed):
     rng = np.random.default_rng(seed)
     n = int(rng.integers(3, 400))
     v = np.round(rng.normal(size=n).cumsum(), int(rng.integers(0, 3)))  # rounding makes plateaus
-    got = K.find_peaks(v)
-    want = loop_peaks(v)
+    got = K.find_peaks(v, min_width=0.0)
+    want = direct_peaks(v)
     assert [g[0] for g in got] == [w[0] for w in want]
     for g, w in zip(got, want):
-        assert g == pytest.approx(w, rel=1e-12, abs=1e-12)
+        assert g == pytest.approx(w, rel=1e-9, abs=1e-9)
+    assert K.find_peaks(v) == [g for g in got if g[3] >= 1.0]
 
 
 def test_plateau_counts_once_at_middle():

@@ -73,3 +73,13 @@ def test_cycle_table_read_prunes_series(spark):
     assert df.count() == 0
     assert "PartitionFilters: [isnotnull(series" in df._jdf.queryExecution().executedPlan().toString()
     assert I.read_cycle_table(spark, f"{work}/cycles", ["CS2", "CX2"]).count() == 60
+
+
+def test_rerun_leaves_no_cell_that_became_too_short(spark):
+    from cellsight.schemas import WORKBOOK_FILES
+    work = tempfile.mkdtemp()
+    files = spark.createDataFrame([], WORKBOOK_FILES)
+    a, b = (telemetry(spark, linear_fade(60, 0.003), cell=cell) for cell in ("CS2_A", "CS2_B"))
+    I.run_ingest(a.unionByName(b), files, specs(spark), work)
+    out = I.run_ingest(telemetry(spark, linear_fade(40, 0.003), cell="CS2_A").unionByName(b), files, specs(spark), work)
+    assert {r.cell_id for r in I.read_cycle_table(spark, out["cycles"]).select("cell_id").distinct().collect()} == {"CS2_B"}

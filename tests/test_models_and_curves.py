@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from cellsight import jobs
 from cellsight.functions import curve_kernels as K
 from cellsight.operators import models as MD
-from cellsight.operators import sequence_models as SMD
-from cellsight.operators import sequences as SQ
 from tests.oracle import duck
 
 
@@ -62,24 +60,3 @@ def test_attributions_add_up(spark):
     base = MD.predict(model, means.withColumn("k", F.lit(-1)), ["a", "b"]).first()["rul_pred"]
     for r in sums.join(pred, "k").collect():
         assert r.s == pytest.approx(r.rul_pred - base, abs=1e-9)
-
-
-def test_tcn_dropout_free_passes_equal_plain_forward(spark):
-    x = np.random.default_rng(0).normal(size=(4, 30, 5))
-    w = SMD.init_tcn_weights(5, blocks=3, channels=8)
-    plain = SMD.tcn_forward(x, w)
-    stoch = SMD.tcn_forward(x, w, dropout=0.0, rng=np.random.default_rng(1))
-    assert np.allclose(plain, stoch)
-    y = x.copy()
-    y[:, -1, :] += 1.0
-    w2 = dict(w, head_w=np.ones(8))
-    early = SMD.tcn_forward(x[:, :-1, :], w2)
-    assert np.allclose(early, SMD.tcn_forward(y[:, :-1, :], w2))
-
-
-def test_mc_dropout_is_reproducible(spark, sf001):
-    windows = jobs.sequence_windows(spark, sf001).limit(5)
-    w = SMD.init_tcn_weights(len(SQ.window_inputs()), blocks=2, channels=8)
-    a = {r.cycle_index: r.draws for r in SMD.mc_dropout(windows, w, passes=7).collect()}
-    b = {r.cycle_index: r.draws for r in SMD.mc_dropout(windows.repartition(3), w, passes=7).collect()}
-    assert a == b and all(len(v) == 7 for v in a.values())

@@ -78,3 +78,16 @@ def test_telemetry_repeats_across_batches_count_once(spark, sf001):
     for k, r in w.items():
         assert g[k].n_samples == r.n_samples
         assert g[k].voltage_mean == pytest.approx(r.voltage_mean)
+
+
+def test_newest_files_first_give_the_batch_answer(spark, feed):
+    """Updates months older than what a cell has seen are merged, not dropped."""
+    work = tempfile.mkdtemp()
+    days = feed.select(F.expr("percentile(unix_timestamp(event_time), array(0.33, 0.66))")).first()[0]
+    when = F.unix_timestamp("event_time")
+    for at, rows in enumerate([feed.where(when >= days[1]), feed.where((when >= days[0]) & (when < days[1])), feed.where(when < days[0])]):
+        rows.coalesce(1).write.parquet(f"{work}/src/part{at}")
+        stream = spark.readStream.schema(CYCLE_UPDATES).parquet(f"{work}/src/part*")
+        SU.run_buffers(stream, f"{work}/out", f"{work}/ck")
+    got = newest_per_key(spark, f"{work}/out", ["cell_id"])
+    assert sorted(got.collect()) == sorted(SU.latest_buffers(feed).collect())
