@@ -18,8 +18,8 @@ from cellsight.llm.shared import WordTable, mixed, row_key, run_hashes, store, w
 BAND_ROWS, MANTISSA_BITS = 6, 10
 #: Chance that two registers of unlike minima agree, per value of the kept bits.
 COLLISION = 0.17 / 2**MANTISSA_BITS
-#: Followers that a document is compared with in each band it shares, beside the band's first; they
-#: follow in the order of the next band, so those that share it too come first.
+#: Followers that a document may be compared with in each band it shares, beside the band's first. They
+#: follow in the order of the next band; the first counts, and those that share that band as well.
 NEIGHBOURS = 8
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
@@ -179,8 +179,8 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     after = Window.partitionBy("band", "deal").orderBy("next", "node").rowsBetween(1, NEIGHBOURS)
     near = (placed.join(mixed_bands, "band")
-            .withColumn("followers", F.collect_list(F.struct("node", "component")).over(after))
-            .select("node", "component", F.explode("followers").alias("near"))
+            .withColumn("followers", F.collect_list(F.struct("node", "component", "next")).over(after))
+            .select("node", "component", F.explode(F.filter("followers", lambda x, at: (at == 0) | (x["next"] == F.col("next")))).alias("near"))
             .filter("near.component != component")
             .select(F.greatest("node", "near.node").alias("a"), F.least("node", "near.node").alias("b")).distinct())
     more = _confirmed(likely(near).select("a", "b").union(rest).distinct(), texts, words_in_shingle, percent)
