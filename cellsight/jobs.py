@@ -53,6 +53,14 @@ def scan_workbooks(spark: SparkSession, root: str) -> DataFrame:
     return SM.sample_table(_t(spark, root, "cell_telemetry"))
 
 
+def land_samples(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct samples, written once by series and read back, for every job per cycle to share."""
+    samples = scan_workbooks(spark, root)
+    out = run_folder(spark, "samples")
+    SM.land_samples(_t(spark, root, "cell_telemetry"), out)
+    return spark.read.schema(samples.schema).parquet(out).select(*samples.columns)
+
+
 def scan_data_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Distinct samples numbered per cycle with each cell's files in modification-time order."""
     return SM.sample_table_by_file_time(_t(spark, root, "cell_telemetry"),
@@ -95,6 +103,11 @@ def detect_eol(spark: SparkSession, root: str) -> DataFrame:
     return C.detect_eol(state_of_health(spark, root))
 
 
+def warranty_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each series' cells still above end of life, by cycle count."""
+    return FL.warranty_survival(detect_eol(spark, root))
+
+
 def extract_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Labelled cycles of every cell, without the minimum-length rule."""
     return I.extracted_cycles(_t(spark, root, "cell_telemetry"), _t(spark, root, "series_specs")) \

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellsight.functions.columns import KEY
+from cellsight.operators import cycles as C
 from cellsight.operators import positional as P
 
 HISTORY_LENGTH = 30
@@ -112,6 +113,36 @@ def projected_end_of_life(cycles: DataFrame, threshold: float = 0.80) -> DataFra
                       (projected - F.col("last_cycle")).cast("long").alias("projected_rul"))
 
 
+def warranty_survival(cells: DataFrame) -> DataFrame:
+    """Product-limit survival per series from one row per cell.
+
+    A cell fails at its ``eol_cycle``; one without is withdrawn alive at its
+    last cycle and counts as at risk until then, so tests that stopped early
+    don't look like failures. Cells are counted by exit cycle before the
+    running sums, which see a row per series and cycle.
+    """
+    exits = (cells.withColumn("cycle_index", F.coalesce("eol_cycle", "last_cycle_index"))
+             .groupBy("series", "cycle_index").agg(F.count(F.lit(1)).alias("n"), F.count("eol_cycle").alias("n_failed")))
+    later = Window.partitionBy("series").orderBy(F.desc("cycle_index"))
+    until = Window.partitionBy("series").orderBy("cycle_index")
+    return (exits.withColumn("n_at_risk", F.sum("n").over(later)).where("n_failed > 0")
+            .withColumn("survival", F.product(1 - F.col("n_failed") / F.col("n_at_risk")).over(until))
+            .select("series", "cycle_index", "n_at_risk", "n_failed", "survival"))
+
+
+# Reference SQL (DuckDB): survival as the product over the failures so far, each against all cells.
+WARRANTY_SURVIVAL_SQL = C.DETECT_EOL_SQL.rsplit("\n", 1)[0] + """
+, failures AS (
+  SELECT e.series, e.eol_cycle AS cycle_index, count(*) AS n_failed,
+         (SELECT count(*) FROM detect_eol a WHERE a.series = e.series
+            AND coalesce(a.eol_cycle, a.last_cycle_index) >= e.eol_cycle) AS n_at_risk
+  FROM detect_eol e WHERE e.eol_cycle IS NOT NULL GROUP BY e.series, e.eol_cycle)
+SELECT f.series, f.cycle_index, f.n_at_risk, f.n_failed,
+       (SELECT product(1 - g.n_failed / g.n_at_risk) FROM failures g
+         WHERE g.series = f.series AND g.cycle_index <= f.cycle_index) AS survival
+FROM failures f"""
+
+
 def _fleet_sql():
     from cellsight.operators.cycles import CYCLE_CHAIN_CTES, SAMPLES_CTE
     head = "WITH " + ",".join((SAMPLES_CTE,) + CYCLE_CHAIN_CTES)

@@ -131,6 +131,7 @@ def land_samples(telemetry: DataFrame, out: str) -> None:
     """Writes the distinct sample table once, partitioned by series, so every later
     per-cycle job reads clean columnar rows instead of repeating the dedup shuffle."""
     (sample_table(telemetry)
-     .repartition("series", "cell_id").sortWithinPartitions("cell_id", "cycle_index", "sample_index")
+     .hint("rebalance", "series", "cell_id")  # a cell with most of the samples is split
+     .sortWithinPartitions("cell_id", "cycle_index", "sample_index")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("series").parquet(out))
