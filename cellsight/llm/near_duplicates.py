@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -178,10 +178,13 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
               .withColumn("deal", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / 10_000))))
     mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     after = Window.partitionBy("band", "deal").orderBy("next", "node").rowsBetween(1, NEIGHBOURS)
+
+    def apart(x: Column, at: Column) -> Column:
+        return (x["component"] != F.col("component")) & ((at == 0) | (x["next"] == F.col("next")))
+
     near = (placed.join(mixed_bands, "band")
             .withColumn("followers", F.collect_list(F.struct("node", "component", "next")).over(after))
-            .select("node", "component", F.explode(F.filter("followers", lambda x, at: (at == 0) | (x["next"] == F.col("next")))).alias("near"))
-            .filter("near.component != component")
+            .select("node", F.explode(F.filter("followers", apart)).alias("near"))
             .select(F.greatest("node", "near.node").alias("a"), F.least("node", "near.node").alias("b")).distinct())
     more = _confirmed(likely(near).select("a", "b").union(rest).distinct(), texts, words_in_shingle, percent)
     found = connected_components(links.union(more), "a", "b")
