@@ -139,8 +139,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))
     following = F.concat(F.slice("keys", 2, bands), F.slice("keys", 1, 1))
-    rows = (nodes.select("node", keys.alias("keys")).select("node", F.explode(F.arrays_zip("keys", following.alias("next"))).alias("at"))
-            .select("node", F.col("at.keys").alias("band"), F.col("at.next").alias("next")).repartition("band"))
+    rows = (nodes.select("node", "n_shingles", keys.alias("keys"))
+            .select("node", "n_shingles", F.explode(F.arrays_zip("keys", following.alias("next"))).alias("at"))
+            .select("node", "n_shingles", F.col("at.keys").alias("band"), F.col("at.next").alias("next")).repartition("band"))
     first = rows.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size")).filter("size > 1")
     shared = store(rows.join(first, "band"), "bands")
 
@@ -150,12 +151,14 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
         return pd.Series(estimated_similarity(left, right))
 
+    def sizes_allow(one: str, other: str) -> Column:
+        return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
     def likely(pairs: DataFrame) -> DataFrame:
         """Pairs whose sizes allow the similarity and whose registers come near it."""
         side = [F.struct("n_shingles", "registers").alias(name) for name in ("left", "right")]
-        sizes = 100 * F.least("left.n_shingles", "right.n_shingles") >= percent * F.greatest("left.n_shingles", "right.n_shingles")
         return (pairs.join(nodes.select(F.col("node").alias("a"), side[0]), "a")
-                .join(nodes.select(F.col("node").alias("b"), side[1]), "b").filter(sizes)
+                .join(nodes.select(F.col("node").alias("b"), side[1]), "b").filter(sizes_allow("left.n_shingles", "right.n_shingles"))
                 .withColumn("similarity", similarity("left.registers", "right.registers"))
                 .filter(F.col("similarity") >= cut).select("a", "b", "similarity"))
 
@@ -169,13 +172,16 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     links = store(_confirmed(best, texts, words_in_shingle, percent), "links")
     found = connected_components(links, "a", "b")
 
-    def labels(name: str) -> DataFrame:
+    def labels(name: str, found: DataFrame) -> DataFrame:
         return found.select(F.col("node").alias(name), F.col("component").alias(f"{name}_in"))
 
-    rest = (stars.join(labels("a"), "a", "left").join(labels("b"), "b", "left")
+    rest = (stars.join(labels("a", found), "a", "left").join(labels("b", found), "b", "left")
             .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b"))
-    placed = (shared.join(labels("node"), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
-              .withColumn("deal", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / 10_000))))
+
+    def placed_in(found: DataFrame) -> DataFrame:
+        return shared.join(labels("node", found), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
+
+    placed = placed_in(found).withColumn("deal", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / 10_000)))
     mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     after = Window.partitionBy("band", "deal").orderBy("next", "node").rowsBetween(1, NEIGHBOURS)
 
@@ -187,9 +193,24 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             .select("node", F.explode(F.filter("followers", apart)).alias("near"))
             .select(F.greatest("node", "near.node").alias("a"), F.least("node", "near.node").alias("b")).distinct())
     more = _confirmed(likely(near).select("a", "b").union(rest).distinct(), texts, words_in_shingle, percent)
+    links = store(links.union(more), "links")
+    found = connected_components(links, "a", "b")
+
+    placed = placed_in(found).select("band", "node", "n_shingles", "component")
+    main = (placed.groupBy("band", "component").count().groupBy("band")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+            .filter("components > 1").select("band", "main"))
+    apart_still = placed.join(main, "band")
+    outside = apart_still.filter("component != main").select("band", *[F.col(c).alias(f"out_{c}") for c in ("node", "n_shingles", "component")])
+    # Of two nodes that are both outside, the larger one takes the pair.
+    last = (outside.join(apart_still, "band").filter("out_component != component AND (component = main OR out_node > node)")
+            .filter(sizes_allow("out_n_shingles", "n_shingles"))
+            .select(F.greatest("out_node", "node").alias("a"), F.least("out_node", "node").alias("b")).distinct())
+    last = store(last, "last_pairs")
+    more = _confirmed(likely(last), texts, words_in_shingle, percent)
     found = connected_components(links.union(more), "a", "b")
 
-    member = sketches.join(labels("node"), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
+    member = sketches.join(labels("node", found), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
     least = member.filter("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("least"))
     component = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("least"))
     return (member.join(least, "component", "left").withColumn("component_id", component)
