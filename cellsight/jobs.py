@@ -33,7 +33,7 @@ from cellsight.plans import ingest as I
 from cellsight.plans import scoring as SC
 from cellsight.plans import training as TR
 from cellsight.session import run_folder
-from cellsight.sources.tables import read_stream, read_table
+from cellsight.sources.tables import read_stream, read_table, table_path
 from cellsight.streaming import scoring as SS
 from cellsight.streaming import telemetry as ST
 from cellsight.streaming import updates as SU
@@ -363,8 +363,11 @@ _FITTED: dict = {}
 
 
 def _fitted(spark: SparkSession, root: str, kind: str, build):
-    """A model fitted once per application and input folder, shared by the jobs that use it."""
-    key = (spark.sparkContext.applicationId, root, kind)
+    """A model fitted once per application and state of the telemetry files, shared by the jobs that use it."""
+    files = spark.read.parquet(table_path(root, "cell_telemetry")).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    key = (spark.sparkContext.applicationId, root, kind, state)
     if key not in _FITTED:
         _FITTED[key] = build()
     return _FITTED[key]
@@ -412,15 +415,24 @@ def training_run(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths["metrics"])
 
 
+def fit_served_model(spark: SparkSession, root: str) -> str:
+    """Fits the model that scoring jobs load, and returns the folder it is saved in."""
+    def build():
+        out = run_folder(spark, "served_model")
+        SC.save_served_model(spark, SC.fit_served_model(reuse(curve_feature_matrix(spark, root))), out)
+        return out
+    return _fitted(spark, root, "served", build)
+
+
 def _served(spark: SparkSession, root: str) -> SC.ServedModel:
-    return _fitted(spark, root, "served",
-                   lambda: SC.fit_served_model(reuse(curve_feature_matrix(spark, root))))
+    return SC.load_served_model(spark, fit_served_model(spark, root))
 
 
 def predict_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Remaining cycles and a central interval for every valid scoring request."""
-    served = _served(spark, root)
-    return SC.predict_requests(served, RQ.parse_requests(_t(spark, root, "score_requests")))
+    """Remaining cycles and a central interval for every valid scoring request; rejects are written beside them."""
+    out = run_folder(spark, "predict_batch")
+    SC.run_batch_scoring(_served(spark, root), _t(spark, root, "score_requests"), f"{out}/responses", f"{out}/rejects")
+    return spark.read.parquet(f"{out}/responses")
 
 
 # ---- streams -----------------------------------------------------------------
@@ -477,11 +489,7 @@ def predict_request_stream(spark: SparkSession, root: str) -> DataFrame:
 def _window_splits(spark: SparkSession, root: str):
     windows = reuse(SP.split_cell_fraction(sequence_windows(spark, root)))
     train_cells = windows.where(F.col("split") == "train")
-    # Validation windows come from whole training cells: those in the next bucket band.
-    valid = train_cells.where((F.col("bucket") >= 20) & (F.col("bucket") < 40))
-    fit = train_cells.where((F.col("bucket") < 20) | (F.col("bucket") >= 40))
-    if valid.limit(1).count() == 0 or fit.limit(1).count() == 0:
-        fit, valid = train_cells, train_cells
+    fit, valid = SP.hold_out_cells(train_cells)
     return windows, fit, valid
 
 

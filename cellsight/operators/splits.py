@@ -35,6 +35,21 @@ def split_cell_fraction(rows: DataFrame, fraction: float = TEST_FRACTION, seed:
                         .otherwise("train")))
 
 
+def hold_out_cells(rows: DataFrame, fraction: float = TEST_FRACTION, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """(rows to fit on, held-out rows): whole cells, those first in hash order held out.
+
+    Two cells suffice for one on either side; fewer raise a ``ValueError``,
+    as errors on rows that a model was fitted on say nothing about new cells.
+    """
+    place = F.hash(F.lit(seed), *KEY)  # 32 bits, which the percentile keeps exactly
+    cells = rows.select(place.alias("place")).distinct()
+    last, top, n = cells.agg(F.percentile_approx("place", fraction, 10_000), F.max("place"), F.count("*")).first()
+    if n < 2:
+        raise ValueError(f"{n} labelled cell(s): holding out whole cells needs two or more")
+    last = min(last, top - 1)
+    return rows.where(place > last), rows.where(place <= last)
+
+
 def time_series_folds(rows: DataFrame, k: int = N_FOLDS) -> DataFrame:
     """Expanding-window folds per cell: one row per (fold, row) with role 'train' or 'test'.
 

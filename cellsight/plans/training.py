@@ -16,6 +16,7 @@ from cellsight.operators import splits as SP
 
 NOT_INPUTS = {"series", "cell_id", "cycle_index", "rul", "cycle_norm", "split", "bucket"}
 CONFIDENCE = 0.90
+FOLD_SCHEMA = "fold bigint, n_train bigint, n_test bigint, rmse double"
 
 
 def tree_inputs(features: DataFrame) -> list[str]:
@@ -82,15 +83,14 @@ def cross_validate(run: TreeRun, k: int = SP.N_FOLDS) -> DataFrame:
         f = folds.where(F.col("fold") == i)
         tr = run.train.join(f.where(F.col("role") == "train").select(*CYCLE_KEY), CYCLE_KEY, "left_semi")
         te = run.train.join(f.where(F.col("role") == "test").select(*CYCLE_KEY), CYCLE_KEY, "left_semi")
-        if tr.limit(1).count() == 0 or te.limit(1).count() == 0:
+        if tr.limit(1).count() == 0 or te.limit(1).count() == 0:  # nothing to fit or to score: no error to report
+            out.append(spark.createDataFrame([(i, tr.count(), te.count(), None)], FOLD_SCHEMA))
             continue
         scored = MD.predict(MD.fit_trees(tr, run.inputs, run.rounds), te, run.inputs)
         out.append(scored.agg(F.lit(i).cast("long").alias("fold"),
                               F.lit(tr.count()).cast("long").alias("n_train"),
                               F.count(F.lit(1)).alias("n_test"),
                               M.rmse_expr("rul", "rul_pred").alias("rmse")))
-    if not out:
-        return spark.createDataFrame([], "fold bigint, n_train bigint, n_test bigint, rmse double")
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)
@@ -99,9 +99,9 @@ def cross_validate(run: TreeRun, k: int = SP.N_FOLDS) -> DataFrame:
 
 def residual_bounds(residuals: DataFrame, confidence: float = CONFIDENCE) -> tuple[float, float]:
     """Central quantiles of held-out residuals, used as interval offsets around a tree prediction."""
-    lo, hi = residuals.select(F.percentile("residual", F.lit((1 - confidence) / 2)),
-                              F.percentile("residual", F.lit((1 + confidence) / 2))).first()
-    return float(lo or 0.0), float(hi or 0.0)
+    tails = [(1 - confidence) / 2, (1 + confidence) / 2]
+    lo, hi = residuals.select(F.percentile_approx("residual", tails, 10_000)).first()[0] or (0.0, 0.0)
+    return float(lo), float(hi)
 
 
 def evaluation_rows(run: TreeRun, confidence: float = CONFIDENCE) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from cellsight import jobs
 from cellsight.functions import curve_kernels as K
 from cellsight.operators import models as MD
+from cellsight.operators import splits as SP
+from cellsight.plans import scoring as SC
 from tests.oracle import duck
 
 
@@ -60,3 +62,27 @@ def test_attributions_add_up(spark):
     base = MD.predict(model, means.withColumn("k", F.lit(-1)), ["a", "b"]).first()["rul_pred"]
     for r in sums.join(pred, "k").collect():
         assert r.s == pytest.approx(r.rul_pred - base, abs=1e-9)
+
+
+def test_hold_out_cells_needs_two(spark):
+    rows = spark.createDataFrame([("A", c, i) for c in ("x", "y") for i in range(3)], "series string, cell_id string, cycle_index int")
+    fit, held = SP.hold_out_cells(rows)
+    assert fit.count() == held.count() == 3 and not fit.join(held, ["series", "cell_id"], "left_semi").count()
+    with pytest.raises(ValueError, match="two or more"):
+        SP.hold_out_cells(rows.where("cell_id = 'x'"))
+
+
+def test_saved_served_model_scores_alike(spark, tmp_path):
+    rows = [("A", f"c{c}", i, 99 - i, 1.0 - i / 500 - c / 1000) for c in range(6) for i in range(100)]
+    cycles = spark.createDataFrame(rows, "series string, cell_id string, cycle_index int, rul int, soh double")
+    cycles = cycles.withColumns({name: F.col("soh") for name in SC.FLEET_SOURCES.values() if name != "soh"})
+    served = SC.fit_served_model(cycles)
+    SC.save_served_model(spark, served, str(tmp_path / "served"))
+    loaded = SC.load_served_model(spark, str(tmp_path / "served"))
+    history = F.transform(F.sequence(F.lit(0), "id"), lambda i: F.struct(*[1 - i / 500 for _ in SC.CYCLE_FIELDS]))
+    history = history.cast(f"array<struct<{', '.join(f'{name}: double' for name in SC.CYCLE_FIELDS)}>>")
+    asked = spark.range(10, 90, 20).select("id", history.alias("sequence"), F.explode(F.array(F.lit(0.5), F.lit(0.95))).alias("confidence_level"))
+    one, other = (SC.score_sequences(m, asked).orderBy("id", "confidence_level").drop("sequence").collect() for m in (served, loaded))
+    assert one == other and {r.model_version for r in one} == {served.version}
+    for narrow, wide in zip(one[::2], one[1::2], strict=True):
+        assert wide.lower_bound <= narrow.lower_bound <= narrow.rul_cycles <= narrow.upper_bound <= wide.upper_bound
