@@ -9,7 +9,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cellsight.llm.components import connected_components
 from cellsight.llm.shared import WordTable, mixed, row_key, run_hashes, store, word_hashes
@@ -18,9 +17,8 @@ from cellsight.llm.shared import WordTable, mixed, row_key, run_hashes, store, w
 BAND_ROWS, MANTISSA_BITS = 6, 10
 #: Chance that two registers of unlike minima agree, per value of the kept bits.
 COLLISION = 0.17 / 2**MANTISSA_BITS
-#: Followers that a document may be compared with in each band it shares, beside the band's first. They
-#: follow in the order of the next band; the first counts, and those that share that band as well.
-NEIGHBOURS = 8
+#: Registers and shingles that a task holds at once to compare others with, and how many others pass by.
+HELD_NODES, HELD_SHINGLES, PASSING = 500, 200_000, 5_000
 
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -114,6 +112,100 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words_in_shingle: int, percen
             .mapInPandas(compared, "a long, b long"))
 
 
+def in_blocks(asked: DataFrame, others: DataFrame, key: str, blocks: Column) -> DataFrame:
+    """Both sides dealt to blocks of bounded size, in which every asked row meets every other row of its ``key`` once.
+
+    ``blocks`` aggregates the asked rows of a key to the number of blocks they need. In a
+    block, the asked rows come first. Rows grow with the blocks of the other side, not with its rows.
+    """
+    n = (asked.groupBy(key).agg(blocks.alias("asked_blocks"))
+         .join(others.groupBy(key).agg(F.ceil(F.count("*") / PASSING).alias("other_blocks")), key))
+
+    def dealt(side: DataFrame, own: str, across: str, first: bool) -> DataFrame:
+        at = {own: F.pmod(F.xxhash64("node"), own), across: F.explode(F.sequence(F.lit(0).cast("long"), F.col(across) - 1))}
+        return (side.join(n, key).withColumn(own, at[own]).withColumn(across, at[across])
+                .withColumn("block", F.xxhash64(key, "asked_blocks", "other_blocks")).withColumn("asked", F.lit(first))
+                .drop("asked_blocks", "other_blocks"))
+
+    both = dealt(asked, "asked_blocks", "other_blocks", True).unionByName(dealt(others, "other_blocks", "asked_blocks", False))
+    return both.repartition("block").sortWithinPartitions("block", F.desc("asked"))
+
+
+def met(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame, bool]]:
+    """The asked rows of each block with the others, as they pass; true where the block is new."""
+    at, held, new = None, [], True
+    for batch in batches:
+        blocks, asked = batch["block"].to_numpy(), batch["asked"].to_numpy()
+        cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (asked[1:] != asked[:-1])) + 1
+        for start, stop in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+            if start == stop:
+                continue
+            if blocks[start] != at:
+                at, held, new = blocks[start], [], True
+            rows = batch.iloc[start:stop]
+            if asked[start]:
+                held.append(rows)
+            elif held:
+                held = [pd.concat(held)] if len(held) > 1 else held
+                yield held[0], rows, new
+                new = False
+
+
+def _near_components(placed: DataFrame, percent: int, cut: float) -> DataFrame:
+    """Nodes outside the largest component of a band (``node``), each with every other component (``near``)
+    of that band in which a set of like size has registers that come near the similarity."""
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for held, rows, _ in met(batches):
+            registers = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
+            size, component, node, main = (rows[c].to_numpy() for c in ("n_shingles", "component", "node", "in_main"))
+            found = []
+            for x in held.itertuples():
+                # Of two nodes that are both outside, the larger one asks.
+                fits = np.flatnonzero((component != x.component) & (main | (node < x.node)) &
+                                      (100 * np.minimum(size, x.n_shingles) >= percent * np.maximum(size, x.n_shingles)))
+                if len(fits):
+                    alike = (registers[fits] == np.frombuffer(x.registers, "<u2")).mean(axis=1)
+                    near = np.unique(component[fits[(alike - COLLISION) / (1 - COLLISION) >= cut]])
+                    found += [(x.node, c) for c in near]
+            yield pd.DataFrame(found, columns=["node", "near"], dtype="int64")
+
+    main = (placed.groupBy("band", "component").count().groupBy("band")
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+            .filter("components > 1").select("band", "main"))
+    split = placed.join(main, "band").withColumn("in_main", F.expr("component = main")).drop("main")
+    return (in_blocks(split.filter("NOT in_main"), split, "band", F.ceil(F.count("*") / HELD_NODES))
+            .mapInPandas(compared, "node long, near long").distinct())
+
+
+def _links_between(asked: DataFrame, members: DataFrame, words_in_shingle: int, percent: int) -> DataFrame:
+    """A link (``a``, ``b``) from each asked node to its ``component``, if whole sets reach the similarity anywhere in it."""
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = WordTable()
+        for held, rows, new in met(batches):
+            if new:
+                sets = [shingle_set(text, words_in_shingle, table) for text in held["text"]]
+                sizes, names, codes = np.array([len(s) for s in sets]), held["node"].to_numpy(), np.concatenate(sets)
+                order = np.argsort(codes, kind="stable")
+                codes, owner = codes[order], np.repeat(np.arange(len(sets)), sizes)[order]
+                is_open = np.ones(len(sets), bool)
+            links = []
+            for node, text in zip(rows["node"], rows["text"], strict=True):
+                if not is_open.any():
+                    break
+                shingles = shingle_set(text, words_in_shingle, table)
+                low, high = np.searchsorted(codes, shingles), np.searchsorted(codes, shingles, "right")
+                hits = high - low
+                places = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
+                both = np.bincount(owner[places], minlength=len(sets))
+                linked = is_open & (100 * both >= percent * (sizes + len(shingles) - both))
+                is_open &= ~linked
+                links += [(a, node) for a in names[linked]]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return (in_blocks(asked, members, "component", F.ceil(F.sum("n_shingles") / HELD_SHINGLES))
+            .mapInPandas(compared, "a long, b long"))
+
+
 def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words_in_shingle: int = 5,
                           percent: int = 80) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more on their word shingles.
@@ -121,9 +213,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     Returns per row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest
     id that links reach) and ``kept`` (it is that id). Equal sets are one node
     from the start. Nodes that share a band of registers are candidates: first
-    each with the band's smallest node; then, where a band still holds several
-    components, each with its followers of other components in the order of
-    the next band. Candidates whose registers come near the similarity are compared
+    each with the smallest node of its bands; then, where a band still holds several
+    components, each node outside the largest with all the others, in blocks.
+    Candidates whose registers come near the similarity are compared
     on their whole sets.
 
     Words are split at ASCII white space, A-Z lower-cased; a text of fewer
@@ -138,11 +230,8 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     width = 2 * BAND_ROWS
     keys = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                        lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width))))
-    following = F.concat(F.slice("keys", 2, bands), F.slice("keys", 1, 1))
-    rows = (nodes.select("node", "n_shingles", keys.alias("keys"))
-            .select("node", "n_shingles", F.explode(F.arrays_zip("keys", following.alias("next"))).alias("at"))
-            .select("node", "n_shingles", F.col("at.keys").alias("band"), F.col("at.next").alias("next")).repartition("band"))
-    first = rows.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size")).filter("size > 1")
+    rows = nodes.select("node", F.explode(keys).alias("band")).repartition("band")
+    first = rows.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size")).filter("size > 1").drop("size")
     shared = store(rows.join(first, "band"), "bands")
 
     cut = percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / (bands * BAND_ROWS))
@@ -177,38 +266,17 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     rest = (stars.join(labels("a", found), "a", "left").join(labels("b", found), "b", "left")
             .filter(F.coalesce("a_in", "a") != F.coalesce("b_in", "b")).select("a", "b"))
-
-    def placed_in(found: DataFrame) -> DataFrame:
-        return shared.join(labels("node", found), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
-
-    placed = placed_in(found).withColumn("deal", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / 10_000)))
-    mixed_bands = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    after = Window.partitionBy("band", "deal").orderBy("next", "node").rowsBetween(1, NEIGHBOURS)
-
-    def apart(x: Column, at: Column) -> Column:
-        return (x["component"] != F.col("component")) & ((at == 0) | (x["next"] == F.col("next")))
-
-    near = (placed.join(mixed_bands, "band")
-            .withColumn("followers", F.collect_list(F.struct("node", "component", "next")).over(after))
-            .select("node", F.explode(F.filter("followers", apart)).alias("near"))
-            .select(F.greatest("node", "near.node").alias("a"), F.least("node", "near.node").alias("b")).distinct())
-    more = _confirmed(likely(near).select("a", "b").union(rest).distinct(), texts, words_in_shingle, percent)
-    links = store(links.union(more), "links")
+    links = store(links.union(_confirmed(rest, texts, words_in_shingle, percent)), "links")
     found = connected_components(links, "a", "b")
 
-    placed = placed_in(found).select("band", "node", "n_shingles", "component")
-    main = (placed.groupBy("band", "component").count().groupBy("band")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-            .filter("components > 1").select("band", "main"))
-    apart_still = placed.join(main, "band")
-    outside = apart_still.filter("component != main").select("band", *[F.col(c).alias(f"out_{c}") for c in ("node", "n_shingles", "component")])
-    # Of two nodes that are both outside, the larger one takes the pair.
-    last = (outside.join(apart_still, "band").filter("out_component != component AND (component = main OR out_node > node)")
-            .filter(sizes_allow("out_n_shingles", "n_shingles"))
-            .select(F.greatest("out_node", "node").alias("a"), F.least("out_node", "node").alias("b")).distinct())
-    last = store(last, "last_pairs")
-    more = _confirmed(likely(last), texts, words_in_shingle, percent)
-    found = connected_components(links.union(more), "a", "b")
+    members = store(nodes.join(labels("node", found), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
+                    .select("node", "n_shingles", "registers", "component"), "members")
+    near = store(_near_components(shared.select("band", "node").join(members, "node"), percent, cut), "near_components")
+    whole = members.select("node", "n_shingles", "component").join(texts, "node")
+    asked = whole.drop("component").join(near.withColumnRenamed("near", "component"), "node")
+    reached = whole.join(near.select(F.col("near").alias("component")).distinct(), "component", "left_semi")
+    links = links.union(store(_links_between(asked, reached, words_in_shingle, percent), "late_links"))
+    found = connected_components(links, "a", "b")
 
     member = sketches.join(labels("node", found), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
     least = member.filter("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("least"))

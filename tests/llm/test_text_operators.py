@@ -63,18 +63,40 @@ def test_repeated_bytes_equal_brute_force(docs, rows):
     assert sorted(got) == sorted(want)
 
 
-def test_near_duplicates_equal_brute_force(docs, rows):
+def groups_by_brute_force(rows):
+    """Size of the shingle set and smallest id reachable, by id."""
     table = ND.WordTable()
     sets = [(doc, set(ND.shingle_set(text, 3, table).tolist())) for doc, text, *_ in rows if doc is not None]
-    want = {doc: doc for doc, _ in sets}
-    for _ in sets:
-        for a, x in sets:
-            for b, y in sets:
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
-                    want[a] = want[b] = min(want[a], want[b])
+    links = [(a, b) for a, x in sets for b, y in sets if x and y and 100 * len(x & y) >= 85 * len(x | y)]
+    least, before = {doc: doc for doc, _ in sets}, None
+    while least != before:
+        before = dict(least)
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    return {doc: (len(own), least[doc]) for doc, own in sets}
+
+
+def test_near_duplicates_equal_brute_force(docs, rows):
     got = group_near_duplicates(docs, words_in_shingle=3, percent=85).where("doc_id IS NOT NULL").collect()
-    assert {r.doc_id: r.component_id for r in got} == want
-    assert all(r.kept == (r.doc_id == r.component_id) and r.n_shingles == len(dict(sets)[r.doc_id]) for r in got)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups_by_brute_force(rows)
+    assert all(r.kept == (r.doc_id == r.component_id) for r in got)
+
+
+def test_near_duplicates_at_the_threshold_meet_in_many_blocks(spark, monkeypatch):
+    """Copies with a few words changed at random, about as many pairs linked as not; blocks are small here."""
+    for name, value in (("HELD_NODES", 7), ("HELD_SHINGLES", 1500), ("PASSING", 20)):
+        monkeypatch.setattr(ND, name, value)
+    rng = random.Random(11)
+    base, rows = words(rng, 200).split(), []
+    for i in range(150):
+        copy = list(base)
+        for at in rng.sample(range(200), rng.randint(3, 8)):
+            copy[at] = f"changed{i}"
+        rows.append((i, " ".join(copy)))
+    want = groups_by_brute_force(rows)
+    assert 5 < len({least for _, least in want.values()}) < 140
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words_in_shingle=3, percent=85).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
 def test_register_estimate_is_near_the_similarity():
