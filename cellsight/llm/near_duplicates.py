@@ -131,22 +131,24 @@ def in_blocks(asked: DataFrame, others: DataFrame, key: str, blocks: Column) ->
     return both.repartition("block").sortWithinPartitions("block", F.desc("asked"))
 
 
-def met(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame, bool]]:
-    """The asked rows of each block with the others, as they pass; true where the block is new."""
+def met(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[dict[str, np.ndarray], dict[str, np.ndarray], bool]]:
+    """The asked rows of each block with the others, as they pass, by column; true where the block is new."""
     at, held, new = None, [], True
     for batch in batches:
-        blocks, asked = batch["block"].to_numpy(), batch["asked"].to_numpy()
+        columns = {name: batch[name].to_numpy() for name in batch}
+        blocks, asked = columns["block"], columns["asked"]
         cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (asked[1:] != asked[:-1])) + 1
         for start, stop in zip([0, *cuts], [*cuts, len(batch)], strict=True):
             if start == stop:
                 continue
             if blocks[start] != at:
                 at, held, new = blocks[start], [], True
-            rows = batch.iloc[start:stop]
+            rows = {name: values[start:stop] for name, values in columns.items()}
             if asked[start]:
                 held.append(rows)
             elif held:
-                held = [pd.concat(held)] if len(held) > 1 else held
+                if len(held) > 1:
+                    held = [{name: np.concatenate([part[name] for part in held]) for name in rows}]
                 yield held[0], rows, new
                 new = False
 
@@ -155,19 +157,21 @@ def _near_components(placed: DataFrame, percent: int, cut: float) -> DataFrame:
     """Nodes outside the largest component of a band (``node``), each with every other component (``near``)
     of that band in which a set of like size has registers that come near the similarity."""
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = set()
         for held, rows, _ in met(batches):
-            registers = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
-            size, component, node, main = (rows[c].to_numpy() for c in ("n_shingles", "component", "node", "in_main"))
-            found = []
-            for x in held.itertuples():
+            registers = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows["node"]), -1)
+            size, component, node, main = (rows[c] for c in ("n_shingles", "component", "node", "in_main"))
+            for x, own, n, drawn in zip(*(held[c] for c in ("node", "component", "n_shingles", "registers")), strict=True):
                 # Of two nodes that are both outside, the larger one asks.
-                fits = np.flatnonzero((component != x.component) & (main | (node < x.node)) &
-                                      (100 * np.minimum(size, x.n_shingles) >= percent * np.maximum(size, x.n_shingles)))
+                fits = np.flatnonzero((component != own) & (main | (node < x)) &
+                                      (100 * np.minimum(size, n) >= percent * np.maximum(size, n)))
                 if len(fits):
-                    alike = (registers[fits] == np.frombuffer(x.registers, "<u2")).mean(axis=1)
-                    near = np.unique(component[fits[(alike - COLLISION) / (1 - COLLISION) >= cut]])
-                    found += [(x.node, c) for c in near]
-            yield pd.DataFrame(found, columns=["node", "near"], dtype="int64")
+                    alike = (registers[fits] == np.frombuffer(drawn, "<u2")).mean(axis=1)
+                    found.update((x, c) for c in component[fits[(alike - COLLISION) / (1 - COLLISION) >= cut]])
+            if len(found) > 10_000:
+                yield pd.DataFrame(list(found), columns=["node", "near"], dtype="int64")
+                found.clear()
+        yield pd.DataFrame(list(found), columns=["node", "near"], dtype="int64")
 
     main = (placed.groupBy("band", "component").count().groupBy("band")
             .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
@@ -180,15 +184,14 @@ def _near_components(placed: DataFrame, percent: int, cut: float) -> DataFrame:
 def _links_between(asked: DataFrame, members: DataFrame, words_in_shingle: int, percent: int) -> DataFrame:
     """A link (``a``, ``b``) from each asked node to its ``component``, if whole sets reach the similarity anywhere in it."""
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable()
+        table, links = WordTable(), []
         for held, rows, new in met(batches):
             if new:
                 sets = [shingle_set(text, words_in_shingle, table) for text in held["text"]]
-                sizes, names, codes = np.array([len(s) for s in sets]), held["node"].to_numpy(), np.concatenate(sets)
+                sizes, names, codes = np.array([len(s) for s in sets]), held["node"], np.concatenate(sets)
                 order = np.argsort(codes, kind="stable")
                 codes, owner = codes[order], np.repeat(np.arange(len(sets)), sizes)[order]
                 is_open = np.ones(len(sets), bool)
-            links = []
             for node, text in zip(rows["node"], rows["text"], strict=True):
                 if not is_open.any():
                     break
@@ -200,7 +203,10 @@ def _links_between(asked: DataFrame, members: DataFrame, words_in_shingle: int,
                 linked = is_open & (100 * both >= percent * (sizes + len(shingles) - both))
                 is_open &= ~linked
                 links += [(a, node) for a in names[linked]]
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            if len(links) > 10_000:
+                yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+                links = []
+        yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return (in_blocks(asked, members, "component", F.ceil(F.sum("n_shingles") / HELD_SHINGLES))
             .mapInPandas(compared, "a long, b long"))
