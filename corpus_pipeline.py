@@ -21,6 +21,9 @@ from cellsight.llm.repeated_bytes import cut_repeated_bytes
 from cellsight.llm.shared import store
 from cellsight.llm.toxicity import score_toxicity, train_toxicity
 
+#: Bytes from which on a repeated string is cut; passages of 50 words are rarely shorter.
+REPEAT_BYTES = 200
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones does not find toxic."""
@@ -38,13 +41,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the 400-byte strings that occur more than once; a cut character goes whole."""
+    """Documents without the strings of ``REPEAT_BYTES`` that occur more than once; a cut character goes whole."""
     @F.pandas_udf("string")
     def characters(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
     rest = tuple(name for name in docs.columns if name not in ("doc_id", "text", "n_chars"))
-    cut = cut_repeated_bytes(docs, carry=rest).withColumn("text", characters("kept"))
+    cut = cut_repeated_bytes(docs, length=REPEAT_BYTES, carry=rest).withColumn("text", characters("kept"))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellsight.llm import near_duplicates as ND
 from cellsight.llm.chat import rotate_perspectives
 from cellsight.llm.html_text import main_text
@@ -63,6 +64,16 @@ def test_repeated_bytes_equal_brute_force(docs, rows):
     assert sorted(got) == sorted(want)
 
 
+def test_pipeline_cuts_repeated_passages_of_fifty_words(spark):
+    rng = random.Random(9)
+    passage = " ".join("".join(rng.choices("abcde", k=5)) for _ in range(51))
+    own = [words(rng, 40) for _ in range(4)]
+    rows = [(i, f"{own[2 * i]} {passage} {own[2 * i + 1]}", "en", "s", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {i: own[2 * i] + own[2 * i + 1] for i in range(2)}
+
+
 def groups_by_brute_force(rows):
     """Size of the shingle set and smallest id reachable, by id."""
     table = ND.WordTable()
