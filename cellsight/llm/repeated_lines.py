@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 from cellsight.llm.shared import row_key
 
 
-def line_units(text: str, least_words: int) -> list[tuple[int, int, bytes]]:
-    """Start, stop and normalised form of each line with at least ``least_words`` words.
+def line_units(text: str) -> list[tuple[int, int, bytes]]:
+    """Start, stop and normalised form of each line that is not blank.
 
     Lines are alike if their words are, whatever their case and spacing.
     """
     out, start = [], 0
     for line in text.split("\n"):
         words = line.lower().split()
-        if len(words) >= least_words:
+        if words:
             out.append((start, start + len(line), " ".join(words).encode("utf-8", "surrogatepass")))
         start += len(line) + 1
     return out
@@ -38,14 +38,13 @@ def cut_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return out[:-1] if at == len(text) and spans and spans[-1][1] == len(text) and out.endswith("\n") else out
 
 
-def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                        least_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Keep the first occurrence of each line in the corpus and cut the others.
 
     First means smallest id, then earliest in the text; among rows of one id,
-    the smaller text hash. Shorter lines than ``least_words`` words always
-    stay. Returns ``id_col``, ``text`` as kept, and ``removed``: the
-    original character spans (``start``, ``stop``) of the cut lines, in order.
+    the smaller text hash. Only blank lines always stay. Returns ``id_col``,
+    ``text`` as kept, and ``removed``: the original character spans
+    (``start``, ``stop``) of the cut lines, in order.
 
     A null text stays null with no spans; null ids rank last; exact repeats of
     a row are one document and keep the same lines. An empty table gives no rows.
@@ -56,7 +55,7 @@ def drop_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
         for batch in batches:
             rows = []
             for at, text in enumerate(batch["text"]):
-                for start, stop, line in line_units(text or "", least_words):
+                for start, stop, line in line_units(text or ""):
                     digest = xxhash.xxh3_128_intdigest(line)
                     rows.append((at, start, stop, digest >> 64, digest & 0xFFFFFFFFFFFFFFFF))
             at, start, stop, high, low = np.array(rows, np.uint64).reshape(-1, 5).T

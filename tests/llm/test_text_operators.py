@@ -123,11 +123,17 @@ def test_lines_keep_the_first_occurrence(spark):
     rows = [(2, f"{line}\nmy own words\n{line.upper()}"), (1, f"a b\n{line}"), (3, line), (4, None), (4, "a b"), (None, line)]
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), str(r.text)) for r in got) == sorted(
-        [("2", "my own words"), ("1", f"a b\n{line}"), ("3", ""), ("4", "None"), ("4", "a b"), ("None", "")])
+        [("2", "my own words"), ("1", f"a b\n{line}"), ("3", ""), ("4", "None"), ("4", ""), ("None", "")])
     spans = {r.doc_id: [(x.start, x.stop) for x in r.removed] for r in got}
     assert spans[2] == [(0, len(line)), (len(line) + 14, 2 * len(line) + 14)]
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    rows = [(1, "All rights reserved.\n\n版权所有"), (2, "版权所有\n\nmine\nall rights  reserved.")]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "\nmine"}
+
+
 @pytest.mark.parametrize("weights", [{"a": 1.0}, {"a": 5, "b": 3, "c": 1.7}, {str(i): i + 1 for i in range(40)}])
 def test_schedule_stays_within_one_block(weights):
     shares = slot_shares(weights, 500)
