@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -10,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Elements whose content is never part of an article.
-SKIPPED = {"nav", "footer", "aside", "form", "head", "noscript", "iframe", "template", "svg", "button",
+SKIPPED = {"nav", "footer", "aside", "head", "noscript", "iframe", "template", "svg", "button",
            "select", "dialog", "object", "canvas", "menu"}
 # Words of class, id and role values that mark boilerplate containers.
 SKIPPED_NAMES = {
@@ -18,6 +20,12 @@ SKIPPED_NAMES = {
     "complementary", "contentinfo", "consent", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu",
     "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "share",
     "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Those of them whose containers bring text of their own, which can be longer than a short article.
+APART = {"comment", "comments", "consent", "cookie", "cookies", "disqus", "gdpr", "replies"}
+# Elements of a form that are skipped where the form holds the article.
+LABELS = {"label", "legend", "datalist"}
+# Characters of a line block at which text begins.
+SURGE = 86
 # Elements that run inside a line of text; every other one starts a new line.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
@@ -33,12 +41,69 @@ NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _boilerplate(tag: str, attrs: str, in_article: bool) -> bool:
-    if tag in SKIPPED or tag == "header" and not in_article:
-        return True
-    if tag in ("html", "body", "article", "main") or not attrs:
-        return False
-    return any(word.lower() in SKIPPED_NAMES for found in NAMES.findall(attrs) for word in WORD.findall("".join(found)))
+@lru_cache(maxsize=2000)
+def _marks(attrs: str) -> frozenset[tuple[str, str]]:
+    """Boilerplate words in an element's class, id and role, each with the name that holds it."""
+    names = [name for found in NAMES.findall(attrs) for name in "".join(found).split()]
+    return frozenset((word.lower(), name) for name in names for word in WORD.findall(name) if word.lower() in SKIPPED_NAMES)
+
+
+class Region:
+    """A part of the page that its markup sets off: an article element, or a container with boilerplate marks."""
+
+    def __init__(self, outer: Region | None = None, marks: frozenset[tuple[str, str]] = frozenset(), kind: str = ""):
+        self.outer, self.marks, self.kind = outer, marks, kind
+        self.all_marks: frozenset[tuple[str, str]] = marks | outer.all_marks if outer else marks
+        self.size, self.hidden = 0, False  # size: characters outside links, without inner regions
+
+
+def _held(regions: list[Region]) -> set[tuple[str, str]]:
+    """Marks whose containers hold most of the regions' text."""
+    sizes: Counter = Counter()
+    for region in regions:
+        for mark in region.all_marks:
+            sizes[mark] += region.size
+    total = sum(region.size for region in regions)
+    return {mark for mark, size in sizes.items() if 2 * size > total and (mark[0] not in APART or total - size < min(SURGE, size))}
+
+
+def hide_boilerplate(regions: list[Region]) -> None:
+    """Set ``hidden`` for the regions that are boilerplate; outer regions come first.
+
+    A name such as ``has-sidebar`` or ``elementor-widget`` can also mark what
+    holds the article. So a name is no sign of boilerplate on a page where its
+    containers hold the main element, most of the text outside links (of the
+    page or of its article), or an article longer than all that is left without it.
+    """
+    content = _held(regions)
+
+    def hide() -> int:
+        """Hide by the marks that are not known to hold content; returns the characters left."""
+        for region in regions:
+            words = {word for word, _ in region.marks} - {word for word, _ in region.marks & content}
+            region.hidden = bool(words) or region.outer is not None and region.outer.hidden
+        return sum(region.size for region in regions if not region.hidden)
+
+    # Comments and the like are no measure for the rest.
+    rest = [region for region in regions if not any(word in APART for word, _ in region.all_marks - content)]
+    content |= _held(rest)
+    left = hide()
+
+    inside: dict[Region, list[Region]] = {}
+    for region in regions:
+        at: Region | None = region
+        while at is not None:
+            if at.kind:
+                inside.setdefault(at, []).append(region)
+            at = at.outer
+    sizes = {element: sum(region.size for region in own) for element, own in inside.items()}
+    found = ([x for x in sizes if x.kind == "main" and sizes[x]] or [x for x in sizes if not x.hidden and sizes[x]]
+             or [x for x in rest if x.kind and sizes[x] > left])
+    if found:
+        story = max(found, key=sizes.__getitem__)
+        content |= story.all_marks
+        content |= _held([x for x in inside[story] if not any(word in APART for word, _ in x.all_marks - content)])
+        hide()
 
 
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
@@ -47,20 +112,23 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     A line is the text of one block element. Boilerplate containers leave
     empty lines, and text inside links does not count.
     """
-    lines: list[tuple[str, int, bool]] = []
+    lines: list[tuple[list[tuple[str, bool, Region]], bool]] = []
     opened: list[str] = []
-    parts: list[str] = []
-    linked, skip, article = 0, None, None  # skip, article: depth of the element that began it
+    around: list[Region] = []  # the region that each opened element is in
+    parts: list[tuple[str, bool, Region]] = []  # text, inside a link, region
+    region = Region()
+    regions = [region]
+    skip, article = None, None  # depth of the element that began it
 
     def end_line() -> None:
-        nonlocal parts, linked
-        text = " ".join(unescape("".join(parts)).split())
-        lines.append((text, max(0, len(text) - linked), article is not None))
-        parts, linked = [], 0
+        nonlocal parts
+        lines.append((parts, article is not None))
+        parts = []
 
     def close(depth: int) -> None:
-        nonlocal skip, article
-        del opened[depth:]
+        nonlocal skip, article, region
+        region = around[depth]
+        del opened[depth:], around[depth:]
         skip = None if skip is not None and depth <= skip else skip
         article = None if article is not None and depth <= article else article
 
@@ -68,8 +136,9 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         text, tag = token["text"], (token["tag"] or "").lower()
         if text is not None:
             if skip is None:
-                parts.append(text)
-                linked += len(text) * ("a" in opened)
+                linked = "a" in opened
+                parts.append((text, linked, region))
+                region.size += 0 if linked else len(text.strip())
             continue
         if not tag:
             continue
@@ -83,18 +152,36 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             close(len(opened) - 1 - opened[::-1].index("p"))  # a new block ends an open paragraph
         if tag in ("li", "td", "tr", "dd", "dt", "option") and opened and opened[-1] == tag:
             close(len(opened) - 1)
-        if tag in VOID or token["attrs"].endswith("/"):
+        attrs = token["attrs"]
+        if tag in VOID or attrs.endswith("/"):
             continue
-        if skip is None and _boilerplate(tag, token["attrs"], article is not None):
-            skip = len(opened)
-        if article is None and skip is None and (tag in ("article", "main") or "articleBody" in token["attrs"]):
-            article = len(opened)
+        around.append(region)
+        if skip is None:
+            if tag in SKIPPED or tag == "header" and article is None or tag in LABELS and "form" in opened:
+                skip = len(opened)
+            elif tag in ("article", "main") or "articleBody" in attrs:
+                article = len(opened) if article is None else article
+                region = Region(region, kind=tag)
+                regions.append(region)
+            elif tag not in ("html", "body"):
+                marks = _marks(attrs) if attrs else frozenset()
+                marks = marks | {("form", "")} if tag == "form" else marks
+                if marks:
+                    region = Region(region, marks)
+                    regions.append(region)
         opened.append(tag)
     end_line()
-    return lines
+    if any(region.marks for region in regions):
+        hide_boilerplate(regions)
+    out = []
+    for found, inside in lines:
+        shown = [(text, linked) for text, linked, where in found if not where.hidden]
+        line = " ".join(unescape("".join([text for text, _ in shown])).split())
+        out.append((line, max(0, len(line) - sum([len(text) for text, linked in shown if linked])), inside))
+    return out
 
 
-def main_text(html: str | None, width: int = 3, surge: int = 86) -> str:
+def main_text(html: str | None, width: int = 3, surge: int = SURGE) -> str:
     """The text between the surge and dive points of the page's line blocks.
 
     A line block sums the counted characters of ``width`` lines. Text begins

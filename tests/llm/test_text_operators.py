@@ -261,6 +261,26 @@ def test_page_text_between_surge_and_dive():
     assert [main_text(x) for x in (None, "", "<script>a<b", "<article></article>")] == [""] * 4
 
 
+@pytest.mark.parametrize("page", [
+    "<form id=aspnetForm><label>Search</label><select><option>All</select>{}<button>Go</button></form>",
+    "<div class='layout has-sidebar'><div>{}</div><div class=sidebar><p>Latest posts</p></div></div>",
+    "<div class='layout has-sidebar'><article>{}</article><div id=comments><article>" + "I disagree. " * 90 + "</article></div></div>",
+    "<div class=related-layout><main>{}</main></div><div>" + "<p>Terms of use apply.</p>" * 60 + "</div>",
+])
+def test_page_text_in_containers_that_look_like_boilerplate(page):
+    story = [f"Part {i} of the story is told in one more sentence of some length." for i in range(6)]
+    assert main_text(page.format("".join(f"<p>{part}</p>" for part in story))) == " ".join(story)
+    widgets = "".join(f"<div class='elementor-widget text'><p>{part}</p></div>" for part in story)
+    assert main_text(page.format(widgets + "<div class='elementor-widget share-buttons'>Share this</div>")) == " ".join(story)
+
+
+def test_page_text_leaves_out_longer_comments_and_teasers():
+    story = "<div><p>" + "A short story. " * 10 + "</p></div>"
+    comments = "<div id=comments>" + "<p>I do not agree with this at all.</p>" * 30 + "</div>"
+    teasers = "<div class=related><article>Another story</article><article>And one more</article></div>"
+    assert main_text(story + comments + teasers) == ("A short story. " * 10).strip()
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert cut_repeated_bytes(none).count() == group_near_duplicates(none).count() == drop_repeated_lines(none).count() == 0
