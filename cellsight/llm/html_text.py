@@ -109,8 +109,9 @@ def hide_boilerplate(regions: list[Region]) -> None:
 def page_lines(html: str) -> list[tuple[str, int, bool]]:
     """The page's lines with markup stripped: text, characters that count, inside an article element.
 
-    A line is the text of one block element. Boilerplate containers leave
-    empty lines, and text inside links does not count.
+    A line is the text of one block element, and text inside links does not
+    count. Boilerplate containers and nested tags leave no lines; empty ones
+    come from line breaks and hard spaces, as a reader sees them.
     """
     lines: list[tuple[list[tuple[str, bool, Region]], bool]] = []
     opened: list[str] = []
@@ -142,6 +143,8 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             continue
         if not tag:
             continue
+        if tag == "br" and skip is None:
+            parts.append(("&nbsp;", False, region))
         if tag not in INLINE:
             end_line()
         if token["end"]:
@@ -176,7 +179,10 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     out = []
     for found, inside in lines:
         shown = [(text, linked) for text, linked, where in found if not where.hidden]
-        line = " ".join(unescape("".join([text for text, _ in shown])).split())
+        text = "".join([text for text, _ in shown])
+        if not text.strip(" \t\r\n\f"):
+            continue
+        line = " ".join(unescape(text).split())
         out.append((line, max(0, len(line) - sum([len(text) for text, linked in shown if linked])), inside))
     return out
 

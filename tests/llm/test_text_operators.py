@@ -274,6 +274,14 @@ def test_page_text_in_containers_that_look_like_boilerplate(page):
     assert main_text(page.format(widgets + "<div class='elementor-widget share-buttons'>Share this</div>")) == " ".join(story)
 
 
+def test_page_text_ends_at_gaps_that_a_reader_sees():
+    story, end = "A story of some length is told here. " * 5, "<p>The end.</p>"
+    advert = "<div><div class=ad><div><p>Buy</p><p>now</p></div></div></div>"
+    assert main_text(f"<div><p>{story}</p></div>{advert}<div>{end}</div>") == f"{story}The end."
+    for gap in ("<br>" * 4, "<ul>" + "<li><a href=x>Another page</a></li>" * 4 + "</ul>"):
+        assert "The end." not in main_text(f"<div><p>{story}</p></div>{gap}<div>{end}</div>")
+
+
 def test_page_text_leaves_out_longer_comments_and_teasers():
     story = "<div><p>" + "A short story. " * 10 + "</p></div>"
     comments = "<div id=comments>" + "<p>I do not agree with this at all.</p>" * 30 + "</div>"
