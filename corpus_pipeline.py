@@ -58,8 +58,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of every document's tokens in training sequences."""
-    return jobs.piece_places(pack_documents(docs, jobs.tokenizer_file(), end_id=jobs.END_ID))
+    """Place of every document's tokens in training sequences, packed in the order of the mix.
+
+    Files are read back by size, so the order is worked out again from the documents.
+    """
+    return jobs.piece_places(pack_documents(mix_by_source(spark, docs, sf_dir), jobs.tokenizer_file(), end_id=jobs.END_ID))
 
 
 STAGES = [

@@ -289,6 +289,19 @@ def test_page_text_leaves_out_longer_comments_and_teasers():
     assert main_text(story + comments + teasers) == ("A short story. " * 10).strip()
 
 
+def test_pipeline_packs_in_the_order_of_the_mix(spark, monkeypatch):
+    rng = random.Random(12)
+    rows = [(i, words(rng, 3000), f"s{i % 3}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    monkeypatch.setattr(corpus_pipeline, "pack_documents", lambda given, *_, **__: given.select("doc_id"))
+    monkeypatch.setattr(corpus_pipeline.jobs, "piece_places", lambda pieces: pieces)
+    monkeypatch.setattr(corpus_pipeline.jobs, "tokenizer_file", lambda: "")
+    placed = mix_sources(docs, corpus_pipeline.tempered_weights(docs)).collect()
+    want = [r.doc_id for r in sorted(placed, key=lambda r: (r.mix_slot, r.mix_offset, r.doc_id))]
+    got = corpus_pipeline.pack_sequences(spark, docs.repartition(5), "").collect()
+    assert [r.doc_id for r in got] == want
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert cut_repeated_bytes(none).count() == group_near_duplicates(none).count() == drop_repeated_lines(none).count() == 0
