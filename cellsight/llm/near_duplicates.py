@@ -207,11 +207,12 @@ def _links_between(asked: DataFrame, members: DataFrame, words_in_shingle: int,
 
 
 def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words_in_shingle: int = 5,
-                          percent: int = 80) -> DataFrame:
+                          percent: int = 80, keyed: bool = False) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` or more on their word shingles.
 
     Returns per row: ``id_col``, ``n_shingles``, ``component_id`` (the smallest
-    id that links reach) and ``kept`` (it is that id). Equal sets are one node
+    id that links reach) and ``kept`` (it is that id); if ``keyed``, also the
+    row's key of id and text (``k1``, ``k2``). Equal sets are one node
     from the start. Nodes that share a band of registers are candidates: first
     each with the smallest node of its bands; then, where a band still holds several
     components, each node outside the largest with all the others, in blocks.
@@ -283,4 +284,4 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     component = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("least"))
     return (member.join(least, "component", "left").withColumn("component_id", component)
             .select(F.col("id").alias(id_col), "n_shingles", "component_id",
-                    F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept")))
+                    F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"), *(["k1", "k2"] if keyed else [])))

@@ -18,7 +18,7 @@ from cellsight.llm.mixing import mix_sources, tempered_weights
 from cellsight.llm.near_duplicates import group_near_duplicates
 from cellsight.llm.packing import pack_documents
 from cellsight.llm.repeated_bytes import cut_repeated_bytes
-from cellsight.llm.shared import store
+from cellsight.llm.shared import row_key, store
 from cellsight.llm.toxicity import score_toxicity, train_toxicity
 
 #: Bytes from which on a repeated string is cut; passages of 50 words are rarely shorter.
@@ -34,10 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document of smallest id of each group that shares 80 per cent of its runs of five words.
 
-    Rows repeated whole become one; documents without an id stay.
+    Rows repeated whole become one; documents without an id stay, and so does
+    another text under the id of one that goes.
     """
-    others = group_near_duplicates(docs).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).dropDuplicates()
+    others = group_near_duplicates(docs, keyed=True).filter("NOT kept AND doc_id IS NOT NULL").select("k1", "k2")
+    own = docs.select(F.struct(*docs.columns).alias("row"), *row_key("doc_id", "text"))
+    return own.join(others, ["k1", "k2"], "left_anti").select("row.*").dropDuplicates()
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -302,6 +302,14 @@ def test_pipeline_packs_in_the_order_of_the_mix(spark, monkeypatch):
     assert [r.doc_id for r in got] == want
 
 
+def test_pipeline_keeps_another_text_under_the_id_of_a_near_copy(spark):
+    rng = random.Random(13)
+    base, other = words(rng, 100), words(rng, 100)
+    docs = spark.createDataFrame([(1, base), (2, f"{base} more"), (2, other)], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(1, base), (2, other)]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert cut_repeated_bytes(none).count() == group_near_duplicates(none).count() == drop_repeated_lines(none).count() == 0
