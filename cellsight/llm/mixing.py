@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-#: Slots after which a schedule repeats; weights are multiples of one slot in it.
+#: Slots after which a schedule repeats, at least; weights are multiples of one slot in it.
 PERIOD = 10_000
+#: Slots for each source, so that the one it is sure of moves the mix by 1 per cent at most.
+SLOTS_EACH = 100
+#: Slots up to which a schedule grows for the sake of a small weight alone.
+LONGEST = 1_000_000
 #: Groups that a source's documents are counted in, so that no task counts a source alone.
 GROUPS = 512
 
 
-def slot_shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Slots of each source in a period: in proportion to its weight, one at least, by largest remainder."""
-    if not weights or len(weights) > period or min(weights.values()) <= 0:
-        raise ValueError(f"weights must be positive, for 1 to {period} sources")
+def slot_shares(weights: dict[str, float], period: int | None = None) -> dict[str, int]:
+    """Slots of each source in a period: in proportion to its weight, one at least, by largest remainder.
+
+    Unless given, the period grows with the number of sources and the smallest weight.
+    """
+    if not weights or min(weights.values()) <= 0:
+        raise ValueError("weights must be positive, for one source at least")
     total = sum(weights.values())
+    if period is None:
+        period = max(PERIOD, SLOTS_EACH * len(weights), math.ceil(min(total / min(weights.values()), LONGEST)))
+    if len(weights) > period:
+        raise ValueError(f"{len(weights)} sources do not fit in {period} slots")
     free = period - len(weights)
     exact = {name: weight / total * free for name, weight in weights.items()}
     shares = {name: 1 + int(x) for name, x in exact.items()}
@@ -57,7 +69,7 @@ def tempered_weights(docs: DataFrame, *, source_col: str = "source", text_col: s
                      power: float = 0.7) -> dict[str, float]:
     """Weight of each source: its share of all characters to a power below 1, which lifts small sources."""
     rows = (docs.groupBy(F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"))
-            .agg(F.sum(F.coalesce(F.length(text_col), F.lit(0))).alias("size")).limit(PERIOD + 1).collect())
+            .agg(F.sum(F.coalesce(F.length(text_col), F.lit(0))).alias("size")).collect())
     return {row["source"]: max(1, row["size"]) ** power for row in rows}
 
 

@@ -310,6 +310,15 @@ def test_pipeline_keeps_another_text_under_the_id_of_a_near_copy(spark):
     assert sorted((r.doc_id, r.text) for r in got) == [(1, base), (2, other)]
 
 
+@pytest.mark.parametrize("weights", [{str(i): 1 + i % 2 for i in range(5_000)}, {str(i): 1 for i in range(12_000)},
+                                     {"large": 99_999, "small": 1}])
+def test_many_sources_and_small_weights_keep_their_share(weights):
+    shares = slot_shares(weights)
+    period, total = sum(shares.values()), sum(weights.values())
+    assert sum(abs(shares[name] / period - weight / total) for name, weight in weights.items()) < 0.02
+    assert all(shares[name] / period < 2.1 * weight / total for name, weight in weights.items())
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert cut_repeated_bytes(none).count() == group_near_duplicates(none).count() == drop_repeated_lines(none).count() == 0
