@@ -17,6 +17,8 @@ from cellsight.llm.shared import WordTable, mixed, row_key, run_hashes, store, w
 BAND_ROWS, MANTISSA_BITS = 6, 10
 #: Chance that two registers of unlike minima agree, per value of the kept bits.
 COLLISION = 0.17 / 2**MANTISSA_BITS
+#: Shingles under which registers, many of them copies, say too little: such sets are compared whole.
+SMALL_SET = 10
 #: Registers and shingles that a task holds at once to compare others with, and how many others pass by.
 HELD_NODES, HELD_SHINGLES, PASSING = 500, 200_000, 5_000
 
@@ -165,7 +167,8 @@ def _near_components(placed: DataFrame, percent: int, cut: float) -> DataFrame:
                                       (100 * np.minimum(size, x.n_shingles) >= percent * np.maximum(size, x.n_shingles)))
                 if len(fits):
                     alike = (registers[fits] == np.frombuffer(x.registers, "<u2")).mean(axis=1)
-                    near = np.unique(component[fits[(alike - COLLISION) / (1 - COLLISION) >= cut]])
+                    likely = ((alike - COLLISION) / (1 - COLLISION) >= cut) | (np.minimum(size[fits], x.n_shingles) < SMALL_SET)
+                    near = np.unique(component[fits[likely]])
                     found += [(x.node, c) for c in near]
             yield pd.DataFrame(found, columns=["node", "near"], dtype="int64")
 
@@ -216,8 +219,8 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     from the start. Nodes that share a band of registers are candidates: first
     each with the smallest node of its bands; then, where a band still holds several
     components, each node outside the largest with all the others, in blocks.
-    Candidates whose registers come near the similarity are compared
-    on their whole sets.
+    Candidates whose registers come near the similarity, or whose sets are
+    small, are compared on their whole sets.
 
     Words are split at ASCII white space, A-Z lower-cased; a text of fewer
     words is one shingle. Null texts and texts without words are linked with
@@ -250,7 +253,8 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         return (pairs.join(nodes.select(F.col("node").alias("a"), side[0]), "a")
                 .join(nodes.select(F.col("node").alias("b"), side[1]), "b").filter(sizes_allow("left.n_shingles", "right.n_shingles"))
                 .withColumn("similarity", similarity("left.registers", "right.registers"))
-                .filter(F.col("similarity") >= cut).select("a", "b", "similarity"))
+                .filter((F.col("similarity") >= cut) | (F.least("left.n_shingles", "right.n_shingles") < SMALL_SET))
+                .select("a", "b", "similarity"))
 
     stars = store(likely(shared.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()), "stars")
     named = shared.select("node").distinct().join(nodes.select("node", "k1", "k2"), "node")

@@ -319,6 +319,16 @@ def test_many_sources_and_small_weights_keep_their_share(weights):
     assert all(shares[name] / period < 2.1 * weight / total for name, weight in weights.items())
 
 
+def test_short_near_duplicates_at_the_threshold_are_found(spark):
+    """Texts of eight words and the same with a ninth share four of five runs of five words."""
+    rows = []
+    for i in range(400):
+        text = " ".join(f"w{i}x{k}" for k in range(8))
+        rows += [(2 * i, text), (2 * i + 1, f"{text} more")]
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(800)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert cut_repeated_bytes(none).count() == group_near_duplicates(none).count() == drop_repeated_lines(none).count() == 0
