@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.llm.chat import rotate_perspectives
+from cellsight.llm.clustering import cluster_vectors
 from cellsight.llm.html_text import extract_main_text
 from cellsight.llm.mixing import mix_sources, tempered_weights
 from cellsight.llm.near_duplicates import group_near_duplicates
@@ -19,6 +20,8 @@ from cellsight.llm.packing import pack_documents
 from cellsight.llm.quality import score_quality
 from cellsight.llm.repeated_bytes import cut_repeated_bytes
 from cellsight.llm.repeated_lines import drop_repeated_lines
+from cellsight.llm.secrets import judge_strings, labelled_strings, list_strings, train_string_model
+from cellsight.llm.shared import store
 from cellsight.llm.toxicity import score_toxicity, train_toxicity
 from cellsight.llm.vector_search import nearest_neighbours
 from cellsight.sources.tables import table_path
@@ -85,6 +88,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score", "reranked")
 
 
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every vector after ten rounds around eight centroids, with the distances' sums."""
+    return cluster_vectors(table(spark, root, "embeddings"))
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     pages = table(spark, root, "pages").select("page_id", "url", extract_main_text("html").alias("text"))
@@ -96,6 +104,23 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     return piece_places(pack_documents(table(spark, root, "documents"), tokenizer_file(), end_id=END_ID))
 
 
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every document, by pattern and by a model of random strings."""
+    strings = store(list_strings(table(spark, root, "documents").select("doc_id", "text")).drop("text"), "strings")
+    found = judge_strings(strings, train_string_model(labelled_strings(strings)))
+    by_rule = F.filter("secrets", lambda span: span["kind"] != "random")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(
+            ":", span["kind"], span["start"].cast("string"), span["end"].cast("string"))))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(by_rule), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
 def tokenizer_file(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, by default that which ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
