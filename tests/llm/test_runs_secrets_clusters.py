@@ -72,13 +72,16 @@ def patterns_by_brute_force(text):
                   + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24])
 
 
+WORDS = "Get set user name config value data Load file path list item count index table query node tree manager default".split()
+
+
 def made_up_key(rng, n=32):
     return base64.b64encode(rng.randbytes(n)).decode()[:n]
 
 
 def test_secrets_by_pattern_and_by_model(spark):
     rng = random.Random(4)
-    names = ["connection_pool_manager", "TransactionRepository", "user.settings.default", "internationalisation", "src/main/resources/index"]
+    names = [rng.choice("_./-").join(rng.choices(WORDS, k=4)) for _ in range(400)]
     parts = ["password: ", "TOKEN=", 'api_key = "', "secret'  :'", "abc", "hunter22", "token=token : abcdefg", "AKIA", "ABCDEFGH12345678", "ü€𝄞 ",
              "deadbeef0123" * 2, "deadbeef" * 9, "\n", " ", '"', "Passwd=x.y-z/", "no key", "4111111111111111"]
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(300)]
@@ -100,8 +103,7 @@ def test_secrets_by_pattern_and_by_model(spark):
 
 def test_string_model_tells_held_out_keys_from_names(spark):
     rng = random.Random(8)
-    pieces = "get set user name config value data load file path list item count index table query node tree".split()
-    rows = [("".join(rng.choices(pieces, k=5)), False) for _ in range(600)] + [(made_up_key(rng, 24), True) for _ in range(600)]
+    rows = [("".join(rng.choices(WORDS, k=5)), False) for _ in range(600)] + [(made_up_key(rng, 24), True) for _ in range(600)]
     rng.shuffle(rows)
     model = train_string_model(spark.createDataFrame(rows[:800], "string string, secret boolean"))
     right = [(sum(model.get(a + b, 0) for a, b in zip(s, s[1:])) > 0) == secret for s, secret in rows[800:]]
