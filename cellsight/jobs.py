@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.functions.reuse import reuse
+from cellsight.operators import boosting as BT
 from cellsight.operators import curves as CV
 from cellsight.operators import cycles as C
 from cellsight.operators import features as FT
@@ -376,7 +377,7 @@ def _fitted(spark: SparkSession, root: str, kind: str, build):
 def _tree_run(spark: SparkSession, root: str) -> TR.TreeRun:
     def build():
         run = TR.train_boosted_trees(reuse(feature_matrix(spark, root)))
-        MDL.save_model(spark, run.model, run.inputs, run_folder(spark, "boosted_trees"), {"version": run.version})
+        MDL.save_model(spark, run.fit.trees, run_folder(spark, "boosted_trees"), {"version": run.version})
         return run
     return _fitted(spark, root, "boosted_trees", build)
 
@@ -395,7 +396,7 @@ def score_rul(spark: SparkSession, root: str) -> DataFrame:
     """The fitted baseline applied to every feature row."""
     run = _tree_run(spark, root)
     rows = feature_matrix(spark, root)
-    return MDL.predict(run.model, rows, run.inputs).select(
+    return BT.predict(run.fit.trees, rows).select(
         "series", "cell_id", "cycle_index", "rul_pred", F.lit(run.version).alias("model_version"))
 
 

@@ -69,6 +69,16 @@ def time_series_folds(rows: DataFrame, k: int = N_FOLDS) -> DataFrame:
             .drop("_n", "_t"))
 
 
+def with_fold_bits(rows: DataFrame, k: int = N_FOLDS) -> DataFrame:
+    """Adds ``trains`` and ``tests``: bit i tells whether fold i trains on the row, or tests it."""
+    folds = time_series_folds(rows.select(*KEY, "cycle_index"), k)
+    bit = F.expr("shiftleft(1L, CAST(fold AS INT))")
+    bits = folds.groupBy(*KEY, "cycle_index").agg(F.bit_or(F.when(F.col("role") == "train", bit)).alias("trains"),
+                                                  F.bit_or(F.when(F.col("role") == "test", bit)).alias("tests"))
+    return (rows.join(bits, [*KEY, "cycle_index"], "left")
+            .withColumns({name: F.coalesce(F.col(name), F.lit(0)).cast("long") for name in ("trains", "tests")}))
+
+
 def _splits_sql():
     from cellsight.operators.features import FEATURE_MATRIX_CTE_SQL
     from cellsight.operators.cycles import CYCLE_CHAIN_CTES, SAMPLES_CTE

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellsight.functions.columns import CYCLE_KEY
 from cellsight.functions.reuse import reuse
+from cellsight.operators import boosting as B
 from cellsight.operators import metrics as M
 from cellsight.operators import models as MD
 from cellsight.operators import splits as SP
 
-NOT_INPUTS = {"series", "cell_id", "cycle_index", "rul", "cycle_norm", "split", "bucket"}
+NOT_INPUTS = {"series", "cell_id", "cycle_index", "rul", "cycle_norm"}
 CONFIDENCE = 0.90
 FOLD_SCHEMA = "fold bigint, n_train bigint, n_test bigint, rmse double"
 
@@ -27,13 +28,10 @@ def tree_inputs(features: DataFrame) -> list[str]:
 
 @dataclass
 class TreeRun:
-    model: PipelineModel
-    inputs: list[str]
-    rounds: int
+    fit: B.Fit
     version: str
     train: DataFrame
     test: DataFrame
-    valid_residuals: DataFrame
 
 
 def split_rows(features: DataFrame, test_cells=None, fraction: float = SP.TEST_FRACTION,
@@ -44,57 +42,34 @@ def split_rows(features: DataFrame, test_cells=None, fraction: float = SP.TEST_F
     return SP.split_cell_fraction(features, fraction, seed).drop("bucket")
 
 
-def validation_fold(train: DataFrame, k: int = SP.N_FOLDS) -> tuple[DataFrame, DataFrame]:
-    """Train and validation rows of the last temporal fold (the largest training window)."""
-    folds = SP.time_series_folds(train.select(*CYCLE_KEY), k).where(F.col("fold") == k - 1)
-    fold_train = train.join(folds.where(F.col("role") == "train").select(*CYCLE_KEY), CYCLE_KEY, "left_semi")
-    fold_valid = train.join(folds.where(F.col("role") == "test").select(*CYCLE_KEY), CYCLE_KEY, "left_semi")
-    return fold_train, fold_valid
+def data_version(rows: DataFrame, columns: list[str]) -> str:
+    """A name for the values of ``rows``, whatever their order."""
+    data = rows.agg(F.bit_xor(F.xxhash64(*columns)).alias("data")).first()["data"] or 0
+    return f"{data & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
 def train_boosted_trees(features: DataFrame, test_cells=None, inputs: list[str] | None = None) -> TreeRun:
-    """Fits the baseline on training cells with early stopping on the last temporal fold."""
-    rows = reuse(split_rows(features, test_cells))
+    """Fits the baseline on training cells; all temporal folds together tell when to stop.
+
+    Raises an error if no cell is long enough for a fold.
+    """
+    rows = reuse(SP.with_fold_bits(split_rows(features, test_cells)))
     inputs = inputs or tree_inputs(features)
     train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    fold_train, fold_valid = validation_fold(train)
-    if fold_valid.limit(1).count() == 0:
-        raise ValueError("no cell is long enough for a validation fold; early stopping needs held-out rows")
-    rounds, residuals = MD.early_stopped_rounds(fold_train, fold_valid, inputs)
-    model = MD.fit_trees(train, inputs, rounds)
-    data = train.agg(F.bit_xor(F.xxhash64(*CYCLE_KEY, "rul", *inputs)).alias("data")).first()["data"] or 0
-    version = f"boosted_trees-r{rounds}-d6-lr0.05-s42-{data & 0xFFFFFFFFFFFFFFFF:016x}"
-    return TreeRun(model, inputs, rounds, version, train, test, residuals)
+    fit = B.fit_boosted_trees(train, inputs, CYCLE_KEY, trains=F.col("trains"), tests=F.col("tests"), folds=SP.N_FOLDS)
+    version = f"boosted_trees-r{fit.rounds}-d{B.DEPTH}-lr{B.RATE}-s{B.SEED}-{data_version(train, [*CYCLE_KEY, 'rul', *inputs])}"
+    return TreeRun(fit, version, train, rows.where(F.col("split") == "test"))
 
 
 def test_predictions(run: TreeRun) -> DataFrame:
-    return MD.predict(run.model, run.test.select(*CYCLE_KEY, "rul", *run.inputs), run.inputs) \
-        .select(*CYCLE_KEY, "rul", "rul_pred")
-
-
-def cross_validate(run: TreeRun, k: int = SP.N_FOLDS) -> DataFrame:
-    """Per temporal fold of the training cells: fit on its train rows at the run's round
-    count, score its test rows. The fold loop is over k (fixed) fits, not over data."""
-    spark = run.train.sparkSession
-    folds = reuse(SP.time_series_folds(run.train.select(*CYCLE_KEY), k))
-    out = []
-    for i in range(k):
-        f = folds.where(F.col("fold") == i)
-        tr = run.train.join(f.where(F.col("role") == "train").select(*CYCLE_KEY), CYCLE_KEY, "left_semi")
-        te = run.train.join(f.where(F.col("role") == "test").select(*CYCLE_KEY), CYCLE_KEY, "left_semi")
-        if tr.limit(1).count() == 0 or te.limit(1).count() == 0:  # nothing to fit or to score: no error to report
-            out.append(spark.createDataFrame([(i, tr.count(), te.count(), None)], FOLD_SCHEMA))
-            continue
-        scored = MD.predict(MD.fit_trees(tr, run.inputs, run.rounds), te, run.inputs)
-        out.append(scored.agg(F.lit(i).cast("long").alias("fold"),
-                              F.lit(tr.count()).cast("long").alias("n_train"),
-                              F.count(F.lit(1)).alias("n_test"),
-                              M.rmse_expr("rul", "rul_pred").alias("rmse")))
-    res = out[0]
-    for o in out[1:]:
-        res = res.unionByName(o)
-    return res
+    return B.predict(run.fit.trees, run.test).select(*CYCLE_KEY, "rul", "rul_pred")
+
+
+def cross_validate(run: TreeRun) -> DataFrame:
+    """Per temporal fold of the training cells: rows fitted on, rows held out, and their rmse at the run's round count."""
+    rows = [(i, n_train, n_test, math.sqrt(error / n_test) if n_test else None)
+            for i, ((n_train, n_test), error) in enumerate(zip(run.fit.fold_rows, run.fit.fold_errors))]
+    return run.train.sparkSession.createDataFrame(rows, FOLD_SCHEMA)
 
 
 def residual_bounds(residuals: DataFrame, confidence: float = CONFIDENCE) -> tuple[float, float]:
@@ -106,10 +81,10 @@ def residual_bounds(residuals: DataFrame, confidence: float = CONFIDENCE) -> tup
 
 def evaluation_rows(run: TreeRun, confidence: float = CONFIDENCE) -> DataFrame:
     """One row per (split, metric) for train and test: rmse, mae, mape, interval coverage, early warning."""
-    lo, hi = residual_bounds(run.valid_residuals, confidence)
+    lo, hi = residual_bounds(B.held_out_residuals(run.fit, run.train, F.col("tests")), confidence)
     scored = []
     for name, rows in (("train", run.train), ("test", run.test)):
-        p = MD.predict(run.model, rows.select(*CYCLE_KEY, "rul", *run.inputs), run.inputs)
+        p = B.predict(run.fit.trees, rows)
         scored.append(p.select(F.lit(name).alias("split"), "cell_id", "cycle_index",
                                F.col("rul").alias("rul_true"), "rul_pred",
                                F.least(F.col("rul_pred") + lo, F.col("rul_pred")).alias("lower_bound"),
@@ -130,17 +105,16 @@ def evaluation_rows(run: TreeRun, confidence: float = CONFIDENCE) -> DataFrame:
         .select("model_version", "split", "_m.metric", "_m.value")
 
 
-def attributions(run: TreeRun, rows: DataFrame, permutations: int = 16) -> DataFrame:
-    return MD.shapley_values(run.model, rows, run.inputs, run.train, CYCLE_KEY, permutations)
+def attributions(run: TreeRun, rows: DataFrame) -> DataFrame:
+    return MD.shapley_values(run.fit.trees, rows, run.train, CYCLE_KEY)
 
 
 def write_training_run(spark: SparkSession, run: TreeRun, out: str) -> dict[str, str]:
     """Writes the fitted model with its inputs, the metrics table and per-row attributions."""
     paths = {"model": f"{out}/model", "metrics": f"{out}/metrics", "attributions": f"{out}/attributions"}
-    MD.save_model(spark, run.model, run.inputs, paths["model"],
-                  {"version": run.version, "rounds": run.rounds})
+    MD.save_model(spark, run.fit.trees, paths["model"], {"version": run.version, "rounds": run.fit.rounds})
     evaluation_rows(run).write.mode("overwrite").parquet(paths["metrics"])
-    attributions(run, run.train.unionByName(run.test).select(*CYCLE_KEY, *run.inputs)) \
+    attributions(run, run.train.unionByName(run.test)) \
         .write.mode("overwrite").parquet(paths["attributions"])
     return paths
 
