@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from cellsight.session import run_folder
+
 
 def reuse(df: DataFrame) -> DataFrame:
     """``df`` computed once for all its readers.
@@ -23,3 +25,13 @@ def reuse(df: DataFrame) -> DataFrame:
             sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def landed(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint folder and read back.
+
+    For tables whose readers need different columns or rows: each reads only its own.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -41,6 +41,7 @@ from cellsight.streaming import updates as SU
 from cellsight.streaming.sinks import newest_per_key
 from cellsight.sources import layout as LY
 from cellsight.sources import samples as SM
+from cellsight.sources import workbooks as WB
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -62,6 +63,15 @@ def land_samples(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(samples.schema).parquet(out).select(*samples.columns)
 
 
+def decode_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Sample rows of the delivered workbooks; files without rows are written beside them, with reasons."""
+    out = run_folder(spark, "decoded_workbooks")
+    WB.decode_files(_t(spark, root, "raw_workbooks")).write.parquet(f"{out}/rows")
+    decoded = spark.read.parquet(f"{out}/rows")
+    WB.rejected_files(decoded).write.parquet(f"{out}/rejected_files")
+    return WB.sample_rows(decoded)
+
+
 def scan_data_sheets(spark: SparkSession, root: str) -> DataFrame:
     """Distinct samples numbered per cycle with each cell's files in modification-time order."""
     return SM.sample_table_by_file_time(_t(spark, root, "cell_telemetry"),

@@ -41,6 +41,8 @@ MODEL_PREDICTIONS = struct(
 DROPOUT_DRAWS = struct(("window_id", L), ("model_version", S), ("series", S), ("cell_id", S),
                        ("cycle_index", L), ("rul_true", L), ("draws", T.ArrayType(D)))
 
+RAW_WORKBOOKS = struct(("path", S), ("content", T.BinaryType()))
+
 TABLES = {
     "series_specs": SERIES_SPECS,
     "workbook_files": WORKBOOK_FILES,
@@ -49,6 +51,7 @@ TABLES = {
     "score_requests": SCORE_REQUESTS,
     "model_predictions": MODEL_PREDICTIONS,
     "dropout_draws": DROPOUT_DRAWS,
+    "raw_workbooks": RAW_WORKBOOKS,
 }
 
 # Per-cycle table written by ingestion (the partition column ``series`` comes first).
