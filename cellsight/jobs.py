@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellsight.functions.reuse import reuse
+from cellsight.functions.reuse import landed, reuse
 from cellsight.operators import boosting as BT
 from cellsight.operators import curves as CV
 from cellsight.operators import cycles as C
+from cellsight.operators import drift as DR
 from cellsight.operators import features as FT
 from cellsight.operators import fleet as FL
 from cellsight.operators import intervals as IV
@@ -31,8 +32,10 @@ from cellsight.operators import splits as SP
 from cellsight.operators import updates as UP
 from cellsight.plans import features as PF
 from cellsight.plans import ingest as I
+from cellsight.plans import new_cells as NC
 from cellsight.plans import scoring as SC
 from cellsight.plans import training as TR
+from cellsight.schemas import CYCLE_FIELDS
 from cellsight.session import run_folder
 from cellsight.sources.tables import read_stream, read_table, table_path
 from cellsight.streaming import scoring as SS
@@ -363,6 +366,18 @@ def dva_curve(spark: SparkSession, root: str) -> DataFrame:
     return CV.curve_grid(_curve_samples(spark, root, F.col("current_a") < 0), "dva")
 
 
+def track_ica_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Each cycle's incremental-capacity curve on one voltage grid, and how far it is from the cell's first."""
+    return CV.ica_aging(_curve_samples(spark, root, F.col("current_a") > 0), state_of_health(spark, root))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Features that in-service cells report against those the lifetime models were trained on."""
+    train = curve_feature_matrix(spark, root).withColumnsRenamed({"resistance_ohm": "internal_resistance_proxy", "temp_mean": "temperature_mean"})
+    live = merge_cycle_updates(spark, root).withColumn("series", F.split_part("cell_id", F.lit("_"), F.lit(1)))
+    return DR.feature_drift(train, live, CYCLE_FIELDS)
+
+
 def curve_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Feature matrix joined with curve, charge-time, resistance and ranked-peak features."""
     return PF.curve_feature_matrix(_t(spark, root, "cell_telemetry"), _t(spark, root, "series_specs"))
@@ -430,13 +445,31 @@ def fit_served_model(spark: SparkSession, root: str) -> str:
     """Fits the model that scoring jobs load, and returns the folder it is saved in."""
     def build():
         out = run_folder(spark, "served_model")
-        SC.save_served_model(spark, SC.fit_served_model(reuse(curve_feature_matrix(spark, root))), out)
+        examples = landed(SC.history_examples(PF.fleet_records(_t(spark, root, "cell_telemetry"), _t(spark, root, "series_specs"))), "examples")
+        SC.save_served_model(spark, SC.fit_served_model(examples), f"{out}/model")
+        SC.check_examples(SC.load_served_model(spark, f"{out}/model"), examples).write.parquet(f"{out}/checked")
         return out
     return _fitted(spark, root, "served", build)
 
 
 def _served(spark: SparkSession, root: str) -> SC.ServedModel:
-    return SC.load_served_model(spark, fit_served_model(spark, root))
+    return SC.load_served_model(spark, f"{fit_served_model(spark, root)}/model")
+
+
+def predict_batch_model(spark: SparkSession, root: str) -> DataFrame:
+    """The served model's answer for every history that a lab cell had, beside the life it had left."""
+    return spark.read.parquet(f"{fit_served_model(spark, root)}/checked")
+
+
+def served_prediction_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Answers to scoring requests against what the asking cells later did."""
+    return SC.backtest(predict_batch(spark, root), RQ.parse_requests(_t(spark, root, "score_requests")), merge_cycle_updates(spark, root), C.EOL_THRESHOLD)
+
+
+def predict_new_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Remaining life of newly tested cells from their delivered workbooks, with every delivered cell accounted for."""
+    files = _t(spark, root, "raw_workbooks")
+    return NC.predict_new_cells(_served(spark, root), files, decode_workbooks(spark, root), _t(spark, root, "series_specs"))
 
 
 def predict_batch(spark: SparkSession, root: str) -> DataFrame:

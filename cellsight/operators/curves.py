@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellsight.functions import curve_kernels as K
-from cellsight.functions.columns import CYCLE_KEY
+from cellsight.functions.columns import CYCLE_KEY, KEY
+from cellsight.functions.reuse import landed
 
 SUMMARY = T.StructType([T.StructField(n, T.DoubleType()) for n in
                         ("peak_height", "peak_x", "peak_width", "area", "second_height")])
@@ -171,3 +172,51 @@ def curve_grid(samples: DataFrame, curve: str) -> DataFrame:
                                                           F.col("g.values").alias("v"))).alias("gi", "z"))
             .select(*CYCLE_KEY, F.col("gi").cast("long").alias("grid_index"),
                     F.col("z.x").alias(x_name), F.col("z.v").alias(v_name)))
+
+
+#: Voltages that capacity curves of all cycles are compared on.
+SHARED_GRID = np.linspace(3.0, 4.2, K.BINS)
+SHARED_CURVE = T.StructType([*[T.StructField(n, T.DoubleType()) for n in ("peak_height", "peak_voltage", "area")],
+                             T.StructField("curve", T.ArrayType(T.DoubleType()))])
+
+
+@F.pandas_udf(SHARED_CURVE)
+def _shared_curve(xs: pd.Series, ys: pd.Series) -> pd.DataFrame:
+    """Dominant peak, area and derivative on the shared grid; NULL for fewer than 2 distinct voltages."""
+    rows = []
+    for x, y in zip(xs, ys):
+        if x[0] == x[-1]:
+            rows.append((None, None, None, None))
+            continue
+        # Outside the leg's own voltages, capacity is that of its first or last point.
+        d = K.smooth(np.gradient(np.interp(SHARED_GRID, x, y), SHARED_GRID))
+        top = K.dominant(K.find_peaks(d))
+        height, voltage = (top[1], SHARED_GRID[top[0]]) if top else (None, None)
+        rows.append((height, voltage, np.trapezoid(np.clip(d, 0, None), SHARED_GRID), d))
+    return pd.DataFrame(rows, columns=SHARED_CURVE.fieldNames()).astype({n: "float64" for n in SHARED_CURVE.fieldNames()[:3]})
+
+
+@F.pandas_udf(T.DoubleType())
+def _curve_distance(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Area between two curves on the shared grid."""
+    return pd.Series([np.trapezoid(np.abs(x - y), SHARED_GRID) for x, y in zip(a, b)], dtype="float64")
+
+
+def ica_aging(samples: DataFrame, health: DataFrame) -> DataFrame:
+    """Each cycle's incremental-capacity curve on one voltage grid, against the cell's first.
+
+    ``samples`` are those of charge legs and ``health`` has ``soh`` per cycle; cycles in both count. A
+    cell's baseline is its cycle of lowest index. Peak changes are NULL where either curve has no peak.
+    Curves are written once; each row then meets its cell's baseline, a single row per cell, so a
+    long cell can be split over tasks.
+    """
+    curves = leg_points(samples, "ica").join(health.select(*CYCLE_KEY, "soh"), CYCLE_KEY)
+    curves = landed(curves.select(*CYCLE_KEY, "soh", _shared_curve(F.col("xs"), F.col("ys")).alias("c"))
+                    .where(F.col("c.area").isNotNull()).select(*CYCLE_KEY, "soh", "c.*"), "ica_aging")
+    first = curves.groupBy(*KEY).agg(F.min("cycle_index").alias("cycle_index"))
+    baseline = curves.join(first, CYCLE_KEY, "left_semi").select(
+        *KEY, F.col("peak_height").alias("h0"), F.col("peak_voltage").alias("v0"), F.col("curve").alias("c0"))
+    return curves.join(baseline, KEY).select(
+        *CYCLE_KEY, "soh", F.coalesce("peak_height", F.lit(0.0)).alias("peak_height"), F.coalesce("peak_voltage", F.lit(0.0)).alias("peak_voltage"),
+        "area", (F.col("peak_height") - F.col("h0")).alias("height_change"), (F.col("peak_voltage") - F.col("v0")).alias("voltage_shift"),
+        _curve_distance(F.col("curve"), F.col("c0")).alias("curve_distance"))

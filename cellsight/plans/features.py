@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cellsight.functions.columns import CYCLE_KEY
-from cellsight.functions.reuse import reuse
+from cellsight.functions.reuse import landed, reuse
 from cellsight.operators import curves as CV
 from cellsight.operators import cycles as C
 from cellsight.operators import features as FT
 from cellsight.operators import legs as LG
-from cellsight.schemas import CYCLE_COLUMNS
+from cellsight.schemas import CYCLE_COLUMNS, CYCLE_FIELDS
 from cellsight.sources.samples import clean_samples
 
 SAMPLE_INPUTS = ["step_index", "step_time_s", "current_a", "voltage_v", "charge_capacity_ah",
@@ -48,12 +48,29 @@ def cycle_extras(samples: DataFrame) -> DataFrame:
 
 
 def curve_feature_matrix(telemetry: DataFrame, specs: DataFrame) -> DataFrame:
-    samples = reuse(clean_samples(telemetry, SAMPLE_INPUTS))
+    samples = landed(clean_samples(telemetry, SAMPLE_INPUTS), "samples")
     features = FT.feature_matrix(fleet_from_samples(samples, specs))
     return (features.join(cycle_extras(samples), CYCLE_KEY, "left")
             .select(*features.columns, *CURVE_COLUMNS))
 
 
+def request_records(samples: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Rows of a cycle table with the fields that a request record carries for a cycle.
+
+    ``samples`` are those that the cycles were made of, written once.
+    """
+    peaks = CV.ranked_peaks(CV.analyzed(samples, "ica", clustered=False), CV.analyzed(samples, "dva", clustered=False))
+    return (cycles.withColumnsRenamed({"temp_mean": "temperature_mean"})
+            .join(LG.resistance_proxy(samples).withColumnsRenamed({"resistance_ohm": "internal_resistance_proxy"}), CYCLE_KEY, "left")
+            .join(peaks, CYCLE_KEY, "left").select(*CYCLE_KEY, "rul", *CYCLE_FIELDS))
+
+
+def fleet_records(telemetry: DataFrame, specs: DataFrame) -> DataFrame:
+    """Request records of every cycle that ingestion keeps."""
+    samples = landed(clean_samples(telemetry, SAMPLE_INPUTS), "samples")
+    return request_records(samples, fleet_from_samples(samples, specs))
+
+
 def run_features(spark, cycles_path: str, out: str) -> DataFrame:
     """Reads the written cycle table (explicit schema), writes the feature matrix partitioned
     by series (overwriting the series it writes) and returns the per-series report:

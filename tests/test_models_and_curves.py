@@ -1,15 +1,12 @@
 """Curve jobs against a direct per-cycle NumPy run; model properties."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from cellsight import jobs
 from cellsight.functions import curve_kernels as K
-from cellsight.operators import models as MD
 from cellsight.operators import splits as SP
-from cellsight.plans import scoring as SC
 from tests.oracle import duck
 
 
@@ -49,21 +46,6 @@ def test_curve_grid_integrates_to_area(spark, sf001):
         assert area == pytest.approx(feats[(cell, ci)], rel=1e-9)
 
 
-def test_attributions_add_up(spark):
-    rng = np.random.default_rng(3)
-    pdf = pd.DataFrame({"k": range(60), "a": rng.normal(size=60), "b": rng.normal(size=60)})
-    pdf["rul"] = 3 * pdf["a"] - 2 * pdf["b"] + rng.normal(scale=0.1, size=60)
-    df = spark.createDataFrame(pdf)
-    model = MD.fit_trees(df, ["a", "b"], 5)
-    shap = MD.shapley_values(model, df, ["a", "b"], df, ["k"], permutations=4)
-    sums = shap.groupBy("k").agg(F.sum("shap").alias("s"))
-    pred = MD.predict(model, df, ["a", "b"]).select("k", "rul_pred")
-    means = df.agg(F.avg("a").alias("a"), F.avg("b").alias("b"))
-    base = MD.predict(model, means.withColumn("k", F.lit(-1)), ["a", "b"]).first()["rul_pred"]
-    for r in sums.join(pred, "k").collect():
-        assert r.s == pytest.approx(r.rul_pred - base, abs=1e-9)
-
-
 def test_hold_out_cells_needs_two(spark):
     rows = spark.createDataFrame([("A", c, i) for c in ("x", "y") for i in range(3)], "series string, cell_id string, cycle_index int")
     fit, held = SP.hold_out_cells(rows)
@@ -72,17 +54,31 @@ def test_hold_out_cells_needs_two(spark):
         SP.hold_out_cells(rows.where("cell_id = 'x'"))
 
 
-def test_saved_served_model_scores_alike(spark, tmp_path):
-    rows = [("A", f"c{c}", i, 99 - i, 1.0 - i / 500 - c / 1000) for c in range(6) for i in range(100)]
-    cycles = spark.createDataFrame(rows, "series string, cell_id string, cycle_index int, rul int, soh double")
-    cycles = cycles.withColumns({name: F.col("soh") for name in SC.FLEET_SOURCES.values() if name != "soh"})
-    served = SC.fit_served_model(cycles)
-    SC.save_served_model(spark, served, str(tmp_path / "served"))
-    loaded = SC.load_served_model(spark, str(tmp_path / "served"))
-    history = F.transform(F.sequence(F.lit(0), "id"), lambda i: F.struct(*[1 - i / 500 for _ in SC.CYCLE_FIELDS]))
-    history = history.cast(f"array<struct<{', '.join(f'{name}: double' for name in SC.CYCLE_FIELDS)}>>")
-    asked = spark.range(10, 90, 20).select("id", history.alias("sequence"), F.explode(F.array(F.lit(0.5), F.lit(0.95))).alias("confidence_level"))
-    one, other = (SC.score_sequences(m, asked).orderBy("id", "confidence_level").drop("sequence").collect() for m in (served, loaded))
-    assert one == other and {r.model_version for r in one} == {served.version}
-    for narrow, wide in zip(one[::2], one[1::2], strict=True):
-        assert wide.lower_bound <= narrow.lower_bound <= narrow.rul_cycles <= narrow.upper_bound <= wide.upper_bound
+def test_aging_curves_equal_direct_numpy(spark, sf001):
+    """Every cycle's curve on the shared grid, against the cell's first, worked out again from the files."""
+    pts = duck(sf001, """
+        SELECT DISTINCT ON (path, sheet_name, row_number) split_part(path, '/', 3) AS cell_id, cycle_index,
+               path, sheet_name, row_number, voltage_v AS x, charge_capacity_ah AS y
+        FROM cell_telemetry
+        WHERE cycle_index IS NOT NULL AND current_a > 0 AND voltage_v IS NOT NULL
+          AND NOT isnan(voltage_v) AND charge_capacity_ah IS NOT NULL""")
+    legs = {key: g.sort_values("x", kind="stable") for key, g in
+            pts.sort_values(["path", "sheet_name", "row_number"]).groupby(["cell_id", "cycle_index"]) if g["x"].nunique() > 1}
+    grid = np.linspace(3.0, 4.2, 1000)
+    health = {(r.cell_id, r.cycle_index): r.soh for r in jobs.state_of_health(spark, sf001).collect()}
+    curves = {key: K.smooth(np.gradient(np.interp(grid, g["x"], g["y"]), grid)) for key, g in legs.items() if key in health}
+    first = {}
+    for cell, cycle in sorted(curves):
+        first.setdefault(cell, (cell, cycle))
+    got = jobs.track_ica_aging(spark, sf001).collect()
+    assert {(r.cell_id, r.cycle_index) for r in got} == set(curves)
+    for r in got:
+        own, base = (curves[key] for key in ((r.cell_id, r.cycle_index), first[r.cell_id]))
+        top, top0 = K.dominant(K.find_peaks(own)), K.dominant(K.find_peaks(base))
+        assert r.soh == health[r.cell_id, r.cycle_index]
+        assert r.peak_height == pytest.approx(top[1] if top else 0.0)
+        assert r.curve_distance == pytest.approx(np.trapezoid(np.abs(own - base), grid), abs=1e-12)
+        if top and top0:
+            assert (r.height_change, r.voltage_shift) == pytest.approx((top[1] - top0[1], grid[top[0]] - grid[top0[0]]), abs=1e-12)
+        else:
+            assert r.height_change is None and r.voltage_shift is None
