@@ -35,7 +35,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|textarea|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>=]+|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>"
     r"|<[/!?][^>]*(?:>|\Z)|<[a-z][^>]*(?:>|\Z)|(?P<text>[^<]+|<)", re.I | re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -89,20 +89,21 @@ def hide_boilerplate(regions: list[Region]) -> None:
     content |= _held(rest)
     left = hide()
 
-    inside: dict[Region, list[Region]] = {}
-    for region in regions:
-        at: Region | None = region
-        while at is not None:
-            if at.kind:
-                inside.setdefault(at, []).append(region)
-            at = at.outer
-    sizes = {element: sum(region.size for region in own) for element, own in inside.items()}
+    totals = {region: region.size for region in regions}
+    for region in reversed(regions):
+        if region.outer is not None:
+            totals[region.outer] += totals[region]
+    sizes = {region: totals[region] for region in regions if region.kind}
     found = ([x for x in sizes if x.kind == "main" and sizes[x]] or [x for x in sizes if not x.hidden and sizes[x]]
              or [x for x in rest if x.kind and sizes[x] > left])
     if found:
         story = max(found, key=sizes.__getitem__)
         content |= story.all_marks
-        content |= _held([x for x in inside[story] if not any(word in APART for word, _ in x.all_marks - content)])
+        inside = {story}
+        for x in regions:
+            if x.outer in inside:
+                inside.add(x)
+        content |= _held([x for x in regions if x in inside and not any(word in APART for word, _ in x.all_marks - content)])
         hide()
 
 
@@ -115,6 +116,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     """
     lines: list[tuple[list[tuple[str, bool, Region]], bool]] = []
     opened: list[str] = []
+    counts: Counter = Counter()  # opened elements by name
     around: list[Region] = []  # the region that each opened element is in
     parts: list[tuple[str, bool, Region]] = []  # text, inside a link, region
     region = Region()
@@ -129,15 +131,23 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
     def close(depth: int) -> None:
         nonlocal skip, article, region
         region = around[depth]
+        counts.subtract(opened[depth:])
         del opened[depth:], around[depth:]
         skip = None if skip is not None and depth <= skip else skip
         article = None if article is not None and depth <= article else article
 
+    def last(tag: str) -> int:
+        """Depth of the innermost opened element of that name."""
+        depth = len(opened) - 1
+        while opened[depth] != tag:
+            depth -= 1
+        return depth
+
     for token in TOKEN.finditer(html):
         text, tag = token["text"], (token["tag"] or "").lower()
         if text is not None:
             if skip is None:
-                linked = "a" in opened
+                linked = counts["a"] > 0
                 parts.append((text, linked, region))
                 region.size += 0 if linked else len(text.strip())
             continue
@@ -148,11 +158,11 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
         if tag not in INLINE:
             end_line()
         if token["end"]:
-            if tag in opened:
-                close(len(opened) - 1 - opened[::-1].index(tag))
+            if counts[tag] > 0:
+                close(last(tag))
             continue
-        if tag not in INLINE and tag != "br" and "p" in opened:
-            close(len(opened) - 1 - opened[::-1].index("p"))  # a new block ends an open paragraph
+        if tag not in INLINE and tag != "br" and counts["p"] > 0:
+            close(last("p"))  # a new block ends an open paragraph
         if tag in ("li", "td", "tr", "dd", "dt", "option") and opened and opened[-1] == tag:
             close(len(opened) - 1)
         attrs = token["attrs"]
@@ -160,7 +170,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             continue
         around.append(region)
         if skip is None:
-            if tag in SKIPPED or tag == "header" and article is None or tag in LABELS and "form" in opened:
+            if tag in SKIPPED or tag == "header" and article is None or tag in LABELS and counts["form"] > 0:
                 skip = len(opened)
             elif tag in ("article", "main") or "articleBody" in attrs:
                 article = len(opened) if article is None else article
@@ -173,6 +183,7 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
                     region = Region(region, marks)
                     regions.append(region)
         opened.append(tag)
+        counts[tag] += 1
     end_line()
     if any(region.marks for region in regions):
         hide_boilerplate(regions)

@@ -6,6 +6,7 @@ Texts, chats and labels here are invented for the tests.
 import hashlib
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ import corpus_pipeline
 from cellsight.llm import near_duplicates as ND
 from cellsight.llm.chat import rotate_perspectives
 from cellsight.llm.html_text import main_text
-from cellsight.llm.mixing import fair_schedule, mix_sources, slot_shares
+from cellsight.llm.mixing import fair_schedule, mix_sources, slot_shares, tempered_weights
 from cellsight.llm.near_duplicates import group_near_duplicates
 from cellsight.llm.packing import Packer, WordEncoder, pack_documents
 from cellsight.llm.quality import score_quality
@@ -335,3 +336,25 @@ def test_empty_tables(spark, docs):
     assert score_quality(none, none).count() == mix_sources(none, {"a": 1}).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest_neighbours(vectors, vectors).count() == 0
+
+
+def test_mix_of_no_documents_is_empty(docs):
+    none = docs.limit(0)
+    assert mix_sources(none, tempered_weights(none)).count() == 0
+    assert {r.mix_slot for r in mix_sources(docs, {}).collect()} == {None}
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<p title=it's>One two don't go</p>", "One two don't go"),
+    ("<p title='a > b' class=x>One</p><p data-x=\"it's\">two</p>", "One two"),
+    ("<p title='never closed>One two", "One two"),
+])
+def test_quotes_in_attributes_keep_the_text(html, text):
+    assert main_text(html) == text
+
+
+@pytest.mark.parametrize("tag", ["<div class=ad>", "<article>", "<li>a<b>", "<a href=x>", "<div x='"])
+def test_unclosed_tags_take_time_in_proportion(tag):
+    begun = time.process_time()
+    main_text("<p>Hello " + tag * 100_000 + " end")
+    assert time.process_time() - begun < 10
