@@ -88,10 +88,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], *, id_col: str = "do
     is dropped or repeated.
 
     A null source counts as the source ``""``; documents of sources without a
-    weight get a null slot. Null and empty texts take no room; repeated rows
+    weight get a null slot, as all do if there are no weights. Null and empty texts take no room; repeated rows
     are placed each; an empty table gives no rows.
     """
-    shares = slot_shares(weights)
+    shares = slot_shares(weights) if weights else {}
     plan = docs.sparkSession.createDataFrame(
         sorted(fair_schedule(shares).items()),
         T.StructType([T.StructField("mix_source", T.StringType()), T.StructField("mix_slots", T.ArrayType(T.IntegerType()))]))
@@ -104,7 +104,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float], *, id_col: str = "do
     groups = (placed.groupBy("mix_source", "mix_group").agg(F.sum("mix_size").alias("mix_total"))
               .withColumn("mix_before", F.sum("mix_total").over(by_group) - F.col("mix_total")).drop("mix_total"))
     inside = Window.partitionBy("mix_source", "mix_group").orderBy("mix_draw", id_col).rowsBetween(Window.unboundedPreceding, 0)
-    period = sum(shares.values())
+    period = sum(shares.values())  # 0 without weights, where no document gets a slot
     turn = F.size("mix_slots").cast("long")
     return (placed.withColumn("mix_offset", F.sum("mix_size").over(inside) - F.col("mix_size"))
             .join(groups, ["mix_source", "mix_group"])
