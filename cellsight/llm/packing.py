@@ -6,15 +6,14 @@ import json
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-#: Words whose token ids a worker keeps before it starts afresh (about 100 MB).
-KNOWN_WORDS = 400_000
+#: Words, and pieces of words, whose token ids a task keeps before it starts afresh (about 50 MB each at most).
+KNOWN_WORDS = 200_000
 
 PIECES = ("doc_id {id_type}, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
@@ -151,11 +150,6 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@lru_cache(maxsize=1)
-def _encoder(file_text: str) -> WordEncoder:
-    return WordEncoder(file_text)  # kept by a reused worker
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, *, end_id: int, id_col: str = "doc_id",
                    text_col: str = "text", window: int = 4096, open_windows: int = 64) -> DataFrame:
     """Pack every document's tokens, ended by ``end_id``, into sequences of at most ``window``.
@@ -178,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, end_id: int, id_col:
     end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model.value)
+        encoder = WordEncoder(model.value)  # goes with the task, as its worker may serve other stages
         packer = Packer(window, open_windows, TaskContext.get().partitionId() << 40)
 
         def rows(kind: pa.DataType) -> pa.RecordBatch:
