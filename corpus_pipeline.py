@@ -24,9 +24,18 @@ from cellsight.llm.toxicity import score_toxicity, train_toxicity
 #: Bytes from which on a repeated string is cut; passages of 50 words are rarely shorter.
 REPEAT_BYTES = 200
 
+#: Documents that are handed to Python at a time. Executors keep the buffers for these.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand whole texts to Python a thousand at a time; by default ten thousand go at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model fitted on the labelled ones does not find toxic."""
+    small_batches(spark)
     model = train_toxicity(docs, jobs.table(spark, sf_dir, "labels"))
     return docs.filter(score_toxicity("text", model)["score"] < jobs.TOXIC)
 
@@ -37,6 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows repeated whole become one; documents without an id stay, and so does
     another text under the id of one that goes.
     """
+    small_batches(spark)
     others = group_near_duplicates(docs, keyed=True).filter("NOT kept AND doc_id IS NOT NULL").select("k1", "k2")
     own = docs.select(F.struct(*docs.columns).alias("row"), *row_key("doc_id", "text"))
     return own.join(others, ["k1", "k2"], "left_anti").select("row.*").dropDuplicates()
@@ -44,6 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings of ``REPEAT_BYTES`` that occur more than once; a cut character goes whole."""
+    small_batches(spark)
+
     @F.pandas_udf("string")
     def characters(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
@@ -64,6 +76,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Files are read back by size, so the order is worked out again from the documents.
     """
+    small_batches(spark)
     return jobs.piece_places(pack_documents(mix_by_source(spark, docs, sf_dir), jobs.tokenizer_file(), end_id=jobs.END_ID))
 
 
