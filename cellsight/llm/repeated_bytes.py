@@ -31,7 +31,7 @@ from cellsight.llm.shared import mixed, store
 #: Bytes hashed at each start to choose the sample.
 GRAM = 8
 #: Bytes of text that are sampled at a time.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 
 def sampled_starts(data: bytes, bounds: np.ndarray, length: int) -> np.ndarray:
