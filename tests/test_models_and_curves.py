@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cellsight import jobs
 from cellsight.functions import curve_kernels as K
