@@ -17,8 +17,6 @@ from cellsight.llm.shared import WordTable, mixed, row_key, run_hashes, store, w
 BAND_ROWS, MANTISSA_BITS = 6, 10
 #: Chance that two registers of unlike minima agree, per value of the kept bits.
 COLLISION = 0.17 / 2**MANTISSA_BITS
-#: Shingles under which registers, many of them copies, say too little: such sets are compared whole.
-SMALL_SET = 10
 #: Registers and shingles that a task holds at once to compare others with, and how many others pass by.
 HELD_NODES, HELD_SHINGLES, PASSING = 500, 200_000, 5_000
 
@@ -73,6 +71,12 @@ def estimated_similarity(left: pd.Series, right: pd.Series) -> np.ndarray:
     return np.maximum(0, ((a == b).mean(axis=1) - COLLISION) / (1 - COLLISION))
 
 
+def least_estimate(similarity: float, registers: int, shingles: np.ndarray) -> np.ndarray:
+    """Estimate that pairs at ``similarity`` fall short of by chance once in millions. Registers of a small
+    set are partly copies, so they say no more than as many draws as it has shingles."""
+    return similarity - 5 * np.sqrt(similarity * (1 - similarity) * (1 / registers + 1 / shingles))
+
+
 def sketch_documents(docs: DataFrame, id_col: str, text_col: str, words_in_shingle: int, registers: int) -> DataFrame:
     """One row per document: id, key, number of shingles, digest of the set (``node``, null if empty), registers."""
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,35 +157,56 @@ def met(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.Data
                 new = False
 
 
-def _near_components(placed: DataFrame, percent: int, cut: float) -> DataFrame:
-    """Nodes outside the largest component of a band (``node``), each with every other component (``near``)
-    of that band in which a set of like size has registers that come near the similarity."""
+def joined_groups(root: dict[int, int], name: int) -> int:
+    """The group that ``name`` belongs to by now; ``root`` maps a group to the one it was joined to."""
+    while (above := root.get(name, name)) != name:
+        root[name] = root.get(above, above)
+        name = above
+    return name
+
+
+def _apart(placed: DataFrame, key: str) -> DataFrame:
+    """Rows of the keys that hold several components; ``in_main`` marks those of the key's largest one."""
+    main = (placed.groupBy(key, "component").count().groupBy(key)
+            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
+            .filter("components > 1").select(key, "main"))
+    return placed.join(main, key).withColumn("in_main", F.expr("component = main")).drop("main")
+
+
+def _near_components(placed: DataFrame, percent: int, registers: int) -> DataFrame:
+    """Pairs of components (``component``, ``near``) that chain together all those of a band in which sets
+    of like size have registers that come near the similarity: in a block, one row less than components at most."""
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for held, rows, _ in met(batches):
-            registers = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
+        root = {}
+        for held, rows, new in met(batches):
+            root = {} if new else root
+            kept = np.frombuffer(b"".join(rows["registers"]), "<u2").reshape(len(rows), -1)
             size, component, node, main = (rows[c].to_numpy() for c in ("n_shingles", "component", "node", "in_main"))
+            group = np.array([joined_groups(root, c) for c in component.tolist()])
             found = []
             for x in held.itertuples():
+                own = joined_groups(root, x.component)
                 # Of two nodes that are both outside, the larger one asks.
-                fits = np.flatnonzero((component != x.component) & (main | (node < x.node)) &
+                fits = np.flatnonzero((group != own) & (main | (node < x.node)) &
                                       (100 * np.minimum(size, x.n_shingles) >= percent * np.maximum(size, x.n_shingles)))
                 if len(fits):
-                    alike = (registers[fits] == np.frombuffer(x.registers, "<u2")).mean(axis=1)
-                    likely = ((alike - COLLISION) / (1 - COLLISION) >= cut) | (np.minimum(size[fits], x.n_shingles) < SMALL_SET)
-                    near = np.unique(component[fits[likely]])
-                    found += [(x.node, c) for c in near]
-            yield pd.DataFrame(found, columns=["node", "near"], dtype="int64")
-
-    main = (placed.groupBy("band", "component").count().groupBy("band")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("components"))
-            .filter("components > 1").select("band", "main"))
-    split = placed.join(main, "band").withColumn("in_main", F.expr("component = main")).drop("main")
+                    alike = (kept[fits] == np.frombuffer(x.registers, "<u2")).mean(axis=1)
+                    cut = least_estimate(percent / 100, registers, np.minimum(size[fits], x.n_shingles))
+                    near = fits[(alike - COLLISION) / (1 - COLLISION) >= cut]
+                    for other, at in zip(*np.unique(group[near], return_index=True), strict=True):
+                        found.append((x.component, component[near[at]]))
+                        root[int(other)] = own
+                        group[group == other] = own
+            yield pd.DataFrame(found, columns=["component", "near"], dtype="int64")
+
+    split = _apart(placed, "band")
     return (in_blocks(split.filter("NOT in_main"), split, "band", F.ceil(F.count("*") / HELD_NODES))
-            .mapInPandas(compared, "node long, near long").distinct())
+            .mapInPandas(compared, "component long, near long").distinct())
 
 
-def _links_between(asked: DataFrame, members: DataFrame, words_in_shingle: int, percent: int) -> DataFrame:
-    """A link (``a``, ``b``) from each asked node to its ``component``, if whole sets reach the similarity anywhere in it."""
+def _links_within(members: DataFrame, words_in_shingle: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all components of a ``cluster`` between which whole sets reach the
+    similarity anywhere: in a block, one row less than components at most."""
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = WordTable()
         for held, rows, new in met(batches):
@@ -190,22 +215,27 @@ def _links_between(asked: DataFrame, members: DataFrame, words_in_shingle: int,
                 sizes, names, codes = np.array([len(s) for s in sets]), held["node"].to_numpy(), np.concatenate(sets)
                 order = np.argsort(codes, kind="stable")
                 codes, owner = codes[order], np.repeat(np.arange(len(sets)), sizes)[order]
-                is_open = np.ones(len(sets), bool)
+                root, group = {}, held["component"].to_numpy().copy()
             links = []
-            for node, text in zip(rows["node"], rows["text"], strict=True):
-                if not is_open.any():
-                    break
-                shingles = shingle_set(text, words_in_shingle, table)
+            for x in rows.itertuples():
+                own = joined_groups(root, x.component)
+                like = 100 * np.minimum(sizes, x.n_shingles) >= percent * np.maximum(sizes, x.n_shingles)
+                asks = like & (group != own) & (x.in_main | (names > x.node))
+                if not asks.any():
+                    continue
+                shingles = shingle_set(x.text, words_in_shingle, table)
                 low, high = np.searchsorted(codes, shingles), np.searchsorted(codes, shingles, "right")
                 hits = high - low
                 places = np.arange(hits.sum()) + np.repeat(low - np.cumsum(hits) + hits, hits)
                 both = np.bincount(owner[places], minlength=len(sets))
-                linked = is_open & (100 * both >= percent * (sizes + len(shingles) - both))
-                is_open &= ~linked
-                links += [(a, node) for a in names[linked]]
+                linked = np.flatnonzero(asks & (100 * both >= percent * (sizes + len(shingles) - both)))
+                for other, at in zip(*np.unique(group[linked], return_index=True), strict=True):
+                    links.append((names[linked[at]], x.node))
+                    root[int(other)] = own
+                    group[group == other] = own
             yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return (in_blocks(asked, members, "component", F.ceil(F.sum("n_shingles") / HELD_SHINGLES))
+    return (in_blocks(members.filter("NOT in_main"), members, "cluster", F.ceil(F.sum("n_shingles") / HELD_SHINGLES))
             .mapInPandas(compared, "a long, b long"))
 
 
@@ -219,8 +249,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     from the start. Nodes that share a band of registers are candidates: first
     each with the smallest node of its bands; then, where a band still holds several
     components, each node outside the largest with all the others, in blocks.
-    Candidates whose registers come near the similarity, or whose sets are
-    small, are compared on their whole sets.
+    Components with registers that come near the similarity form a cluster, in
+    which whole sets are compared, again in blocks; only links that join two
+    components leave a block, so rows don't grow with the pairs of a group.
 
     Words are split at ASCII white space, A-Z lower-cased; a text of fewer
     words is one shingle. Null texts and texts without words are linked with
@@ -238,7 +269,9 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     first = rows.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("size")).filter("size > 1").drop("size")
     shared = store(rows.join(first, "band"), "bands")
 
-    cut = percent / 100 - 5 * math.sqrt(percent / 100 * (1 - percent / 100) / (bands * BAND_ROWS))
+    @F.pandas_udf("double")
+    def cut(shingles: pd.Series) -> pd.Series:
+        return least_estimate(percent / 100, bands * BAND_ROWS, shingles)
 
     @F.pandas_udf("double")
     def similarity(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -253,7 +286,7 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         return (pairs.join(nodes.select(F.col("node").alias("a"), side[0]), "a")
                 .join(nodes.select(F.col("node").alias("b"), side[1]), "b").filter(sizes_allow("left.n_shingles", "right.n_shingles"))
                 .withColumn("similarity", similarity("left.registers", "right.registers"))
-                .filter((F.col("similarity") >= cut) | (F.least("left.n_shingles", "right.n_shingles") < SMALL_SET))
+                .filter(F.col("similarity") >= cut(F.least("left.n_shingles", "right.n_shingles")))
                 .select("a", "b", "similarity"))
 
     stars = store(likely(shared.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()), "stars")
@@ -276,11 +309,13 @@ def group_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 
     members = store(nodes.join(labels("node", found), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
                     .select("node", "n_shingles", "registers", "component"), "members")
-    near = store(_near_components(shared.select("band", "node").join(members, "node"), percent, cut), "near_components")
-    whole = members.select("node", "n_shingles", "component").join(texts, "node")
-    asked = whole.drop("component").join(near.withColumnRenamed("near", "component"), "node")
-    reached = whole.join(near.select(F.col("near").alias("component")).distinct(), "component", "left_semi")
-    links = links.union(store(_links_between(asked, reached, words_in_shingle, percent), "late_links"))
+    near = _near_components(shared.select("band", "node").join(members, "node"), percent, bands * BAND_ROWS)
+    chained = (connected_components(near, "component", "near")
+               .select(F.col("node").alias("component"), F.col("component").alias("chained_to")))
+    clusters = (members.drop("registers").join(chained, "component", "left")
+                .withColumn("cluster", F.coalesce("chained_to", "component")).drop("chained_to"))
+    late = _links_within(_apart(clusters, "cluster").join(texts, "node"), words_in_shingle, percent)
+    links = links.union(store(late, "late_links"))
     found = connected_components(links, "a", "b")
 
     member = sketches.join(labels("node", found), "node", "left").withColumn("component", F.coalesce("node_in", "node"))
