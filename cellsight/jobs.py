@@ -511,7 +511,7 @@ def predict_stream(spark: SparkSession, root: str) -> DataFrame:
     """Remaining-life prediction per in-service cell once its stream buffer holds ten cycles."""
     served = _served(spark, root)
     out = _stream_run(spark, "predict_stream")
-    SS.run_buffer_predictions(served, read_stream(spark, root, "cycle_updates"), f"{out}/predictions",
+    SS.run_buffer_predictions(served, read_stream(spark, root, "cycle_updates"), f"{out}/buffers", f"{out}/predictions",
                               f"{out}/checkpoint")
     return newest_per_key(spark, f"{out}/predictions", ["cell_id"],
                           "cell_id string, last_cycle_index bigint, n_cycles bigint, rul_cycles double, "

@@ -33,12 +33,15 @@ def predict_buffers(served: SC.ServedModel, buffers: DataFrame,
         "confidence_level", "model_version")
 
 
-def run_buffer_predictions(served: SC.ServedModel, updates: DataFrame, out: str, checkpoint: str):
-    """Scores every cell whose buffer changed in a batch; written by batch id."""
-    def write(df, batch_id):
-        predict_buffers(served, df).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    return run_available(SU.buffer_stream(updates).writeStream.outputMode("update")
-                         .foreachBatch(write), checkpoint)
+def run_buffer_predictions(served: SC.ServedModel, updates: DataFrame, buffers: str, out: str, checkpoint: str):
+    """Scores every cell that a batch brings updates of, from its buffer at ``buffers``; written by batch id."""
+    merge = SU.merge_buffers(buffers)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        touched = merge(df, batch_id)
+        if touched is not None:
+            predict_buffers(served, touched).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    return run_available(updates.writeStream.foreachBatch(write), checkpoint)
 
 
 def run_request_scoring(served: SC.ServedModel, requests: DataFrame, out: str, rejects: str,

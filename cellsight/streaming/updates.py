@@ -2,68 +2,32 @@
 
 The buffer of a cell holds its 30 highest distinct cycle indices, each with
 its counting record (greatest ``arrived_at``, then greatest ``update_id``).
-It is kept by ``applyInPandasWithState`` keyed by cell: state is at most 30
-records per cell, repeats change nothing, and records older than a full
-buffer are ignored, so the final buffer does not depend on arrival order.
-State never expires: a cell that returns after months, or an old file that
-comes late, is merged like any other, and a fleet's state stays at 30
-records a cell.
+Buffers are a table that every batch merges its cells into: repeats change
+nothing, and records older than a full buffer are ignored, so the final
+buffer does not depend on arrival order. The stream holds no state for a
+cell between batches. An idle cell is 30 rows in a file, and one that returns
+after months, or an old file that comes late, is merged like any other.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cellsight.operators import updates as UP
 from cellsight.schemas import CYCLE_FIELDS
-from cellsight.streaming.sinks import run_available, write_batch
+from cellsight.streaming.sinks import merge_batch, run_available, write_batch
 
 BUFFER = 30
 BUFFER_SCHEMA = ("cell_id string, cycle_index bigint, position bigint, update_id bigint, "
                  "arrived_at timestamp, event_time timestamp, "
                  + ", ".join(f"{f} double" for f in CYCLE_FIELDS))
-STATE_SCHEMA = "records string"
-RECORD_COLS = ["cycle_index", "update_id", "arrived_at", "event_time", *CYCLE_FIELDS]
-
-
-def _merge_buffer(records: dict, batch: pd.DataFrame, size: int) -> dict:
-    """Buffer (cycle -> record) after adding a batch of updates."""
-    held = pd.DataFrame(list(records.values()), columns=batch.columns).astype(object)
-    latest = (pd.concat([held, batch.astype(object)]).sort_values(["cycle_index", "arrived_at", "update_id"])
-              .drop_duplicates("cycle_index", keep="last").tail(size))
-    return {int(rec["cycle_index"]): rec for rec in latest.to_dict("records")}
-
-
-def _buffer_fn(size: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        records = {int(rec["cycle_index"]): rec for rec in json.loads(state.get[0])} if state.exists else {}
-        for batch in batches:
-            b = batch[RECORD_COLS].astype({"arrived_at": "int64", "event_time": "int64", "cycle_index": "int64",
-                                           "update_id": "int64"}).astype(object)
-            records = _merge_buffer(records, b.where(pd.notna(b), None), size)
-        state.update((json.dumps(list(records.values())),))
-        rows = [records[c] for c in sorted(records)]
-        out = pd.DataFrame(rows, columns=RECORD_COLS)
-        out.insert(0, "cell_id", key[0])
-        out.insert(2, "position", range(1, len(rows) + 1))
-        out["arrived_at"] = pd.to_datetime(out["arrived_at"].astype("int64"), utc=True)
-        out["event_time"] = pd.to_datetime(out["event_time"].astype("int64"), utc=True)
-        yield out[["cell_id", "cycle_index", "position", "update_id", "arrived_at", "event_time",
-                   *CYCLE_FIELDS]]
-    return update
-
-
-def buffer_stream(updates: DataFrame, size: int = BUFFER) -> DataFrame:
-    """Each touched cell's current buffer, emitted whenever a batch changes it."""
-    return (updates.groupBy("cell_id")
-            .applyInPandasWithState(_buffer_fn(size), BUFFER_SCHEMA, STATE_SCHEMA,
-                                    "update", GroupStateTimeout.NoTimeout))
+RECORD_COLS = ["cell_id", "cycle_index", "update_id", "arrived_at", "event_time", *CYCLE_FIELDS]
+
+
+def merge_buffers(path: str, size: int = BUFFER):
+    """A batch writer that merges updates into the buffers at ``path`` and returns those of the batch's cells."""
+    return merge_batch(path, "cell_id", RECORD_COLS, lambda rows: latest_buffers(rows, size))
 
 
 def merged_stream(updates: DataFrame) -> DataFrame:
@@ -82,8 +46,11 @@ def merged_stream(updates: DataFrame) -> DataFrame:
 
 
 def run_buffers(updates: DataFrame, out: str, checkpoint: str, size: int = BUFFER):
-    return run_available(buffer_stream(updates, size).writeStream.outputMode("update")
-                         .foreachBatch(write_batch(out)), checkpoint)
+    merge = merge_buffers(out, size)
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        merge(df, batch_id)
+    return run_available(updates.writeStream.foreachBatch(write), checkpoint)
 
 
 def run_merge(updates: DataFrame, out: str, checkpoint: str):

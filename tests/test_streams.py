@@ -47,13 +47,25 @@ def test_merged_stream_equals_batch(spark, feed):
     assert sorted(got.collect()) == sorted(UP.latest_per_cycle(feed).select(*got.columns).collect())
 
 
-def test_buffer_rule_ignores_order():
-    import pandas as pd
-    recs = [{"cycle_index": c, "update_id": u, "arrived_at": a, "event_time": 0, "soh": s}
-            for c, u, a, s in [(1, 1, 5, 0.9), (2, 2, 6, 0.8), (1, 3, 9, 0.7), (3, 4, 7, 0.6), (1, 5, 8, 0.5)]]
-    a = SU._merge_buffer({}, pd.DataFrame(recs), 2)
-    b = SU._merge_buffer({}, pd.DataFrame(recs[::-1]), 2)
-    assert a == b and sorted(a) == [2, 3]
+def test_buffer_rule_ignores_order_and_steps(spark):
+    """A full buffer merged with what comes later, for a cell long idle too, equals the rule over all updates."""
+    from cellsight.schemas import CYCLE_FIELDS
+    fields = [f"CAST(update_id AS double) AS {name}" for name in CYCLE_FIELDS]
+    recs = [("a", 1, 1, 5), ("b", 1, 6, 5), ("a", 2, 2, 6), ("a", 1, 3, 9), ("a", 3, 4, 7), ("a", 1, 5, 8), ("a", 2, 7, 6), ("a", 2, 7, 6)]
+    df = (spark.createDataFrame(recs, "cell_id string, cycle_index long, update_id long, at long")
+          .selectExpr("*", "timestamp_seconds(at) AS arrived_at", "timestamp_seconds(at) AS event_time", *fields).drop("at"))
+    want = [("a", 2, 1, 7), ("a", 3, 2, 4), ("b", 1, 1, 6)]
+    for order in ("update_id", "-update_id"):
+        out = tempfile.mkdtemp()
+        merge = SU.merge_buffers(out, 2)
+        for batch, row in enumerate(sorted({r[2] for r in recs}, reverse=order[0] == "-")):
+            touched = merge(df.where(F.col("update_id") == row), batch)
+            assert {r.cell_id for r in touched.collect()} == {"b" if row == 6 else "a"}
+        merge(df.where("update_id = 4"), batch)  # the last batch again, with other rows: it is replaced
+        merge(df.where(F.col("update_id") == row), batch)
+        assert merge(df.where("false"), batch + 1) is None
+        got = newest_per_key(spark, out, ["cell_id"]).select("cell_id", "cycle_index", "position", "update_id")
+        assert sorted(map(tuple, got.collect())) == want
 
 
 def test_telemetry_repeats_across_batches_count_once(spark, sf001):
