@@ -79,7 +79,8 @@ def run_features(spark, cycles_path: str, out: str) -> DataFrame:
     from cellsight.plans.ingest import read_cycle_table
     cycles = reuse(read_cycle_table(spark, cycles_path))
     features = FT.feature_matrix(cycles)
-    (features.repartition("series", "cell_id").sortWithinPartitions("cell_id", "cycle_index")
+    (features.hint("rebalance", "series", "cell_id")  # a cell with most of the cycles is split
+     .sortWithinPartitions("series", "cell_id", "cycle_index")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("series").parquet(out))
     written = spark.read.parquet(out)

@@ -49,7 +49,8 @@ def write_by_series(df: DataFrame, path: str) -> None:
     """Overwrites only the (series, cell bucket) partitions present in ``df``; others stay."""
     if "cell_bucket" not in df.columns:
         df = df.withColumn("cell_bucket", cell_bucket(F.col("cell_id")))
-    (df.repartition("series", "cell_bucket").sortWithinPartitions("cell_id", "cycle_index")
+    (df.hint("rebalance", "series", "cell_bucket")  # a bucket with most of the cycles is split
+     .sortWithinPartitions("series", "cell_bucket", "cell_id", "cycle_index")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("series", "cell_bucket").parquet(path))
 
