@@ -39,6 +39,17 @@ def test_equal_rows_give_equal_trees(spark, table):
     assert (one.trees.values == other.trees.values).all() and one.fold_errors == other.fold_errors
 
 
+def test_only_splits_come_to_the_driver(spark, table):
+    """Sums of one level over all nodes, inputs and bins would take over 250 KB a partition."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    before = settings.get("spark.driver.maxResultSize", "1g")
+    settings.set("spark.driver.maxResultSize", "100k")
+    try:
+        assert fitted(spark.createDataFrame(table), max_rounds=2, partition_rows=300).rounds == 2
+    finally:
+        settings.set("spark.driver.maxResultSize", before)
+
+
 def test_stops_where_held_out_rows_are_served_best(spark, table):
     df = spark.createDataFrame(table)
     fit = fitted(df, patience=10)
