@@ -46,6 +46,15 @@ def test_peaks_follow_their_definition(seed):
     assert K.find_peaks(v) == [g for g in got if g[3] >= 1.0]
 
 
+def test_many_curves_at_once_keep_apart():
+    """Made-up curves of different lengths, one of them without any peak and one with a missing value."""
+    rng = np.random.default_rng(5)
+    curves = [np.round(rng.normal(size=n).cumsum(), 1) for n in (300, 3, 40, 1000)] + [np.arange(20.0), np.array([0, 2, 0, np.nan, 1, 5, 1])]
+    together = K.find_all_peaks(curves, min_width=0.0)
+    assert [list(zip(*peaks)) for peaks in together] == [K.find_peaks(v, min_width=0.0) for v in curves]
+    assert [index.tolist() for index, *_ in together[4:]] == [[], [1, 5]]
+
+
 def test_plateau_counts_once_at_middle():
     v = np.array([0, 1, 3, 3, 3, 3, 1, 0, 2, 2, 0], dtype=float)
     assert list(K.local_maxima(v)) == [3, 8]
