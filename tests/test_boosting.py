@@ -50,6 +50,19 @@ def test_only_splits_come_to_the_driver(spark, table):
         settings.set("spark.driver.maxResultSize", before)
 
 
+def test_rows_that_bins_come_from_stay_on_the_executors(spark):
+    """The inputs of these rows, made up for the test, take over 1 MB."""
+    rows = spark.range(0, 2 * B.EDGE_ROWS, 1, 8).select(F.col("id").alias("k"), *[F.rand(i).alias(name) for i, name in enumerate("abcdefgh")]).withColumn("rul", F.expr("a + b + c + d + e + f + g + h"))
+    settings = spark.sparkContext._jsc.sc().conf()
+    before = settings.get("spark.driver.maxResultSize", "1g")
+    settings.set("spark.driver.maxResultSize", "200k")
+    try:
+        trees = B.fit_boosted_trees(rows, list("abcdefgh"), ["k"], trains=F.lit(1), tests=F.lit(1), folds=1, max_rounds=1).trees
+    finally:
+        settings.set("spark.driver.maxResultSize", before)
+    assert trees.thresholds[0, 0] == pytest.approx(0.5, abs=0.1)
+
+
 def test_stops_where_held_out_rows_are_served_best(spark, table):
     df = spark.createDataFrame(table)
     fit = fitted(df, patience=10)
