@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellsight import jobs
 from cellsight.functions import curve_kernels as K
+from cellsight.operators import curves as CV
 from cellsight.operators import splits as SP
 from tests.oracle import duck
 
@@ -81,3 +83,17 @@ def test_aging_curves_equal_direct_numpy(spark, sf001):
             assert (r.height_change, r.voltage_shift) == pytest.approx((top[1] - top0[1], grid[top[0]] - grid[top0[0]]), abs=1e-12)
         else:
             assert r.height_change is None and r.voltage_shift is None
+
+
+def test_aging_keeps_points_of_legs_not_whole_curves(spark, monkeypatch):
+    """A curve takes 1,000 values where its leg has five."""
+    samples = spark.createDataFrame([("CS2", "CS2_1", c, 1.0, 3.2 + 0.2 * i, 0.1 * c * i * i, "p", "s", i) for c in (1, 2, 3) for i in range(5)],
+                                    "series string, cell_id string, cycle_index long, current_a double, voltage_v double, charge_capacity_ah double, "
+                                    "path string, sheet_name string, row_number long")
+    health = samples.select("series", "cell_id", "cycle_index").distinct().withColumn("soh", F.lit(0.9))
+    written = []
+    monkeypatch.setattr(CV, "landed", lambda df, purpose: written.append(df) or df)
+    got = {r.cycle_index: r.curve_distance for r in CV.ica_aging(samples, health).collect()}
+    assert got[1] == 0 and got[3] == pytest.approx(2 * got[2]) and got[2] > 0
+    lists = [name for name, kind in written[0].dtypes if kind == "array<double>"]
+    assert {len(row[name]) for row in written[0].collect() for name in lists} == {5}
