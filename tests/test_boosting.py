@@ -50,6 +50,19 @@ def test_only_splits_come_to_the_driver(spark, table):
         settings.set("spark.driver.maxResultSize", before)
 
 
+def test_few_tasks_report_to_the_driver(spark, table):
+    """Every task of every level sends a few KB of its own, whatever it returns."""
+    context = spark.sparkContext
+    context.setJobGroup("few-tasks", "one round of a fit")
+    try:
+        fitted(spark.createDataFrame(table), max_rounds=1, partition_rows=300)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup("few-tasks")))
+    assert sum(tracker.getStageInfo(stage).numCompletedTasks for stage in last.stageIds) <= 4
+
+
 def test_rows_that_bins_come_from_stay_on_the_executors(spark):
     """The inputs of these rows, made up for the test, take over 1 MB."""
     rows = spark.range(0, 2 * B.EDGE_ROWS, 1, 8).select(F.col("id").alias("k"), *[F.rand(i).alias(name) for i, name in enumerate("abcdefgh")]).withColumn("rul", F.expr("a + b + c + d + e + f + g + h"))
