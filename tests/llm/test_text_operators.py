@@ -21,7 +21,7 @@ from cellsight.llm.mixing import fair_schedule, mix_sources, slot_shares, temper
 from cellsight.llm.near_duplicates import group_near_duplicates
 from cellsight.llm.packing import Packer, WordEncoder, pack_documents
 from cellsight.llm.quality import score_quality
-from cellsight.llm.repeated_bytes import cut_repeated_bytes
+from cellsight.llm.repeated_bytes import cut_repeated_bytes, with_suffixes
 from cellsight.llm.repeated_lines import drop_repeated_lines
 from cellsight.llm.toxicity import fit_model, score_toxicity
 from cellsight.llm.vector_search import nearest_neighbours
@@ -358,3 +358,11 @@ def test_unclosed_tags_take_time_in_proportion(tag):
     begun = time.process_time()
     main_text("<p>Hello " + tag * 100_000 + " end")
     assert time.process_time() - begun < 10
+
+
+def test_texts_without_picked_suffixes_are_not_shuffled(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("id"), F.lit(7).alias("mark"), F.lit("text").alias("text"))
+    picked = docs.where("id IS NULL OR id % 100 = 0").drop("text")
+    kept = {row["id"] for row in with_suffixes(docs, picked.union(picked)).collect()}
+    assert kept >= {None, *range(100, 20_000, 100)} and len(kept) < 250
+    assert with_suffixes(docs, picked.limit(0)).count() == 0
