@@ -50,6 +50,17 @@ def test_only_splits_come_to_the_driver(spark, table):
         settings.set("spark.driver.maxResultSize", before)
 
 
+def test_trees_grown_in_one_task_come_to_the_driver_small(spark, table):
+    """With eight bytes for every input and bin, the trees of 25 rounds would take over 150 KB."""
+    settings = spark.sparkContext._jsc.sc().conf()
+    before = settings.get("spark.driver.maxResultSize", "1g")
+    settings.set("spark.driver.maxResultSize", "100k")
+    try:
+        assert fitted(spark.createDataFrame(table), max_rounds=25).rounds == 25
+    finally:
+        settings.set("spark.driver.maxResultSize", before)
+
+
 def test_few_tasks_report_to_the_driver(spark, table):
     """Every task of every level sends a few KB of its own, whatever it returns."""
     context = spark.sparkContext
